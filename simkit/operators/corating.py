@@ -77,6 +77,9 @@ def _sides(blocked: DataFrame, half: bool) -> tuple[DataFrame, DataFrame]:
     block j to every (i, j). With ``half`` only block pairs i <= j exist.
     """
     nb1 = F.col("nb") - 1
+    has_old = "m0" in blocked.columns
+    old_a = [F.col("m0").alias("ma0")] if has_old else []
+    old_b = [F.col("m0").alias("mb0")] if has_old else []
     left_j = F.sequence(F.col("blk"), nb1) if half else F.sequence(F.lit(0), nb1)
     right_i = F.sequence(F.lit(0), F.col("blk")) if half else F.sequence(F.lit(0), nb1)
     left = blocked.select(
@@ -86,6 +89,7 @@ def _sides(blocked: DataFrame, half: bool) -> tuple[DataFrame, DataFrame]:
         F.col("item_id").alias("ia"),
         F.col("rating").alias("xa"),
         F.col("m").alias("ma"),
+        *old_a,
     )
     right = blocked.select(
         "user_id",
@@ -94,6 +98,7 @@ def _sides(blocked: DataFrame, half: bool) -> tuple[DataFrame, DataFrame]:
         F.col("item_id").alias("ib"),
         F.col("rating").alias("xb"),
         F.col("m").alias("mb"),
+        *old_b,
     )
     return left, right
 
@@ -168,10 +173,26 @@ def canonical_co_ratings(
     w co-ratings (b, a, y, x). Rows with a = b (positional pairing only) stand
     for themselves. Only the moment path uses this form.
     """
-    groups = rating_groups(ratings)
+    return canonical_from_groups(rating_groups(ratings), pairing, block_rows)
+
+
+def canonical_from_groups(
+    groups: DataFrame, pairing: str = DISTINCT_ITEMS, block_rows: int = DEFAULT_BLOCK_ROWS
+) -> DataFrame:
+    """``canonical_co_ratings`` over counted groups ``user_id, item_id, rating, m[, m0]``.
+
+    With an ``m0`` column (the multiplicity a group had before new rows
+    arrived) each pair's weight is ``m_p·m_q − m0_p·m0_q``: exactly the
+    co-ratings the new rows add, both with earlier rows and among themselves.
+    Only distinct-item pairing supports ``m0``.
+    """
     pairs = group_pairs(groups, half=True, block_rows=block_rows)
     ia, ib, xa, xb = F.col("ia"), F.col("ib"), F.col("xa"), F.col("xb")
     w = F.col("ma") * F.col("mb")
+    if "m0" in groups.columns:
+        if pairing != DISTINCT_ITEMS:
+            raise ValueError("incremental pairing supports distinct_items only")
+        w = w - F.col("ma0") * F.col("mb0")
     diagonal = F.col("bi") == F.col("bj")
     oriented = _moment_struct(
         F.least(ia, ib), F.greatest(ia, ib), w,
@@ -179,7 +200,7 @@ def canonical_co_ratings(
     )
     if pairing == DISTINCT_ITEMS:
         keep = (ia != ib) & (~diagonal | (ia < ib))
-        return pairs.where(keep).select(oriented.alias("c")).select("c.*")
+        return pairs.where(keep).select(oriented.alias("c")).select("c.*").where(F.col("w") != 0)
     if pairing != POSITIONAL:
         raise ValueError(f"unknown pairing {pairing!r}")
     # Two different groups of one item: both orientations are real co-ratings

@@ -32,6 +32,11 @@ ALL_ROWS = "all_rows"
 
 DEFAULT_BLOCK_ROWS = 2048
 
+# Physical strategy of the user self-join. Its inputs grow with the data, so
+# it is a shuffle join on (user_id, bi, bj) by default; sort-merge spills
+# gracefully and the blocking bounds the rows any one key brings to a task.
+DEFAULT_JOIN_HINT = "merge"
+
 MOMENT_COLUMNS = ["n", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy"]
 
 
@@ -103,7 +108,9 @@ def _sides(blocked: DataFrame, half: bool) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
-def group_pairs(groups: DataFrame, half: bool, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def group_pairs(
+    groups: DataFrame, half: bool, block_rows: int = DEFAULT_BLOCK_ROWS, join_hint: str | None = None
+) -> DataFrame:
     """Pairs of counted groups of one user: ``user_id, bi, bj, ia, xa, ma, ib, xb, mb``.
 
     Without ``half`` every ordered pair of groups (a group with itself
@@ -111,6 +118,9 @@ def group_pairs(groups: DataFrame, half: bool, block_rows: int = DEFAULT_BLOCK_R
     callers then select one orientation from the diagonal blocks.
     """
     left, right = _sides(blocked_groups(groups, block_rows), half)
+    hint = join_hint or DEFAULT_JOIN_HINT
+    if hint != "auto":
+        right = right.hint(hint)
     return left.join(right, ["user_id", "bi", "bj"], "inner")
 
 

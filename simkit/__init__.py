@@ -10,6 +10,15 @@ Every operator is a function from DataFrame to DataFrame, so users compose
 them with ``DataFrame.transform`` and let Catalyst plan the whole job.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from simkit.session import build_session, scratch_path
 
+# The few pandas functions shipped to Python workers (per-user pairing in
+# the stream, heavy-hitter summaries) are pickled by value, so executors
+# run them without having this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["build_session", "scratch_path"]

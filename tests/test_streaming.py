@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from simkit.operators import corating, neighbors, similarity
 from simkit.plans import streams
@@ -62,11 +63,18 @@ def test_replayed_batch_is_not_counted_twice(spark, scratch):
     root = f"{scratch}/state"
     stream_similarity.init_state(spark, root)
     half = len(rows) // 2
-    first = spark.createDataFrame(rows[:half], RATINGS)
-    second = spark.createDataFrame(rows[half:], RATINGS)
-    stream_similarity.apply_batch(first, 0, root, 3)
-    stream_similarity.apply_batch(first, 0, root, 3)
-    stream_similarity.apply_batch(second, 1, root, 3)
+    # All co-ratings of the first half, then what the second half adds.
+    first = corating.canonical_co_ratings(spark.createDataFrame(rows[:half], RATINGS))
+    both = corating.canonical_co_ratings(spark.createDataFrame(rows, RATINGS))
+    mirror = F.inline(F.array(F.struct("a", "b", "w", "x", "y"), F.struct(
+        F.col("b").alias("a"), F.col("a").alias("b"), "w", F.col("y").alias("x"), F.col("x").alias("y"))))
+    first = first.select(mirror)
+    added = both.select(mirror).groupBy("a", "b", "x", "y").agg(F.sum("w").alias("w")).join(
+        first.groupBy("a", "b", "x", "y").agg(F.sum("w").alias("w0")), ["a", "b", "x", "y"], "left"
+    ).select("a", "b", (F.col("w") - F.coalesce(F.col("w0"), F.lit(0))).alias("w"), "x", "y")
+    stream_similarity.apply_deltas(first, 0, root, 3)
+    stream_similarity.apply_deltas(first, 0, root, 3)
+    stream_similarity.apply_deltas(added, 1, root, 3)
     _, moments = _expected(spark, rows)
     assert sorted(tuple(r) for r in state.read(spark, root, "moments").collect()) == moments
     assert state.latest(spark, root)[1] == 1

@@ -57,14 +57,13 @@ def pair_support_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     within the stated tolerances.
     """
     r = tables.ratings(spark, data_dir)
-    co = user_fanout(r).agg(F.sum("fanout").cast("long").alias("co_ratings"))
+    co = user_fanout(r).agg(F.sum("fanout")).scalar()
     half = corating.canonical_co_ratings(r, corating.DISTINCT_ITEMS)
     support = half.groupBy("a", "b").agg(F.sum("w").alias("n"))
-    supported = support.agg((F.sum(F.when(F.col("n") >= 10, 2).otherwise(0))).cast("long").alias("supported_pairs"))
-    one = F.lit(1)
-    return co.withColumn("_k", one).join(supported.withColumn("_k", one), "_k").select(
-        F.coalesce(F.col("co_ratings"), F.lit(0)).cast("long").alias("co_ratings"),
-        F.coalesce(F.col("supported_pairs"), F.lit(0)).cast("long").alias("supported_pairs"),
+    supported = support.agg(F.sum(F.when(F.col("n") >= 10, 2).otherwise(0))).scalar()
+    return spark.range(1).select(
+        F.coalesce(co, F.lit(0)).cast("long").alias("co_ratings"),
+        F.coalesce(supported, F.lit(0)).cast("long").alias("supported_pairs"),
     )
 
 

@@ -134,28 +134,17 @@ def support_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similarity_run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The similarity job's counters: ratings, co-ratings, pairs, supported pairs, result rows."""
-    rows = corating.clean_ratings(tables.ratings(spark, data_dir))
-    moments = _moments(spark, data_dir)
-    pair_stats = moments.agg(
-        F.sum("n").alias("co_ratings"),
+    """The similarity job's counters: ratings, co-ratings, pairs, supported pairs and result rows.
+
+    All pair counters come from one aggregate over the moments, so the
+    pairing runs once; the row count is a scalar subquery over the scan.
+    """
+    rows = corating.clean_ratings(tables.ratings(spark, data_dir)).agg(F.count(F.lit(1))).scalar()
+    supported = F.col("n") >= 10
+    return _moments(spark, data_dir).agg(
+        rows.alias("ratings"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("co_ratings"),
         F.count(F.lit(1)).alias("pairs"),
-        F.sum(F.when(F.col("n") >= 10, 1).otherwise(0)).cast("long").alias("supported_pairs"),
-    )
-    result_rows = (
-        moments.where(F.col("n") >= 10).select("item_a").distinct().agg(F.count(F.lit(1)).alias("result_rows"))
-    )
-    rating_count = rows.agg(F.count(F.lit(1)).alias("ratings"))
-    one = F.lit(1)
-    return (
-        rating_count.withColumn("_k", one)
-        .join(pair_stats.withColumn("_k", one), "_k")
-        .join(result_rows.withColumn("_k", one), "_k")
-        .select(
-            "ratings",
-            F.coalesce(F.col("co_ratings"), F.lit(0)).cast("long").alias("co_ratings"),
-            "pairs",
-            F.coalesce(F.col("supported_pairs"), F.lit(0)).cast("long").alias("supported_pairs"),
-            "result_rows",
-        )
+        F.coalesce(F.sum(supported.cast("long")), F.lit(0)).alias("supported_pairs"),
+        F.countDistinct(F.when(supported, F.col("item_a"))).alias("result_rows"),
     )

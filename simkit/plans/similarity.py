@@ -10,7 +10,7 @@ the whole table. They share one pipeline:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simkit.operators import corating, neighbors, similarity
@@ -124,11 +124,10 @@ def best_neighbor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def support_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ordered pairs have each co-rating count, and how many have at least it."""
-    from pyspark.sql import Window
-
     hist = _moments(spark, data_dir).groupBy("n").agg(F.count(F.lit(1)).alias("pairs"))
-    # The histogram has one row per distinct count, at most the largest
-    # support, so a single-partition running sum over it is small.
+    # The histogram has one row per distinct support value, never more than
+    # the largest support, so the running sum over it runs in one task on a
+    # small table however large the ratings are.
     tail = Window.orderBy(F.col("n").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return hist.select("n", "pairs", F.sum("pairs").over(tail).alias("pairs_at_least"))
 

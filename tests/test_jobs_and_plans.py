@@ -7,6 +7,8 @@ import os
 import pytest
 
 from simkit.jobs import most_similar, stored, word_count
+from simkit.operators import corating, neighbors
+from simkit.operators import similarity as correlation
 from simkit.plans import similarity
 from simkit.sources import versioned
 from simkit.sources.text import read_text
@@ -63,9 +65,7 @@ def test_two_stage_job_reruns_second_stage_alone(spark, scratch):
     stored.refresh_top_table(spark, pairs_root, top_root)
     assert sorted(tuple(r) for r in versioned.read_latest(spark, top_root).collect()) == first
     assert (77, 1, 0.5) in first
-    direct = similarity.neighbors.best_neighbor(
-        similarity.similarity.correlations(similarity.corating.pair_moments(ratings), 11)
-    )
+    direct = neighbors.best_neighbor(correlation.correlations(corating.pair_moments(ratings), 11))
     assert sorted(tuple(r) for r in direct.collect()) == [t for t in first if t[0] != 77]
 
 

@@ -260,13 +260,46 @@ def mirror_moments(half: DataFrame) -> DataFrame:
 
 
 def pair_moments(
-    ratings: DataFrame, pairing: str = DISTINCT_ITEMS, block_rows: int = DEFAULT_BLOCK_ROWS
+    ratings: DataFrame,
+    pairing: str = DISTINCT_ITEMS,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    min_support: int | None = None,
 ) -> DataFrame:
     """Per ordered item pair: ``item_a, item_b, n, sum_x, sum_y, sum_xx, sum_yy, sum_xy``.
 
-    n counts co-ratings (row pairs), not users. No support threshold.
+    n counts co-ratings (row pairs), not users. With ``min_support`` only
+    pairs with at least that many co-ratings are kept; the filter runs on
+    the one-orientation moments, before they are mirrored.
+    """
+    half = moments_of(canonical_co_ratings(ratings, pairing, block_rows))
+    if min_support is not None:
+        half = half.where(F.col("n") >= F.lit(min_support))
+    return mirror_moments(half)
+
+
+def moments_with_item(ratings: DataFrame, item_id, min_support: int | None = None) -> DataFrame:
+    """Moments of the pairs (item_id, b) only, by a star join instead of the full self-join.
+
+    The item's counted rows are joined on user with the same users' rows of
+    other items, so the work is linear in the ratings rather than quadratic
+    in history length. Per user the join meets at most the item's distinct
+    ratings times the user's distinct (item, rating) groups, both bounded by
+    the catalog, so even a user holding a large share of all rows stays small.
     """
-    return mirror_moments(moments_of(canonical_co_ratings(ratings, pairing, block_rows)))
+    groups = rating_groups(ratings)
+    anchor = groups.where(F.col("item_id") == F.lit(item_id)).select(
+        "user_id", F.col("rating").alias("x"), F.col("m").alias("ma")
+    )
+    others = groups.where(F.col("item_id") != F.lit(item_id)).select(
+        "user_id", F.col("item_id").alias("b"), F.col("rating").alias("y"), F.col("m").alias("mb")
+    )
+    weighted = anchor.join(others, "user_id").select(
+        F.lit(item_id).cast("long").alias("a"), "b", (F.col("ma") * F.col("mb")).alias("w"), "x", "y"
+    )
+    moments = moments_of(weighted).withColumnRenamed("a", "item_a").withColumnRenamed("b", "item_b")
+    if min_support is not None:
+        moments = moments.where(F.col("n") >= F.lit(min_support))
+    return moments
 
 
 def user_histories(ratings: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def _moments(spark: SparkSession, data_dir: str, pairing: str = corating.DISTINC
 
 
 def _correlations(spark: SparkSession, data_dir: str, min_support: int = 10, pairing=corating.DISTINCT_ITEMS):
-    return similarity.correlations(_moments(spark, data_dir, pairing), min_support)
+    moments = corating.pair_moments(tables.ratings(spark, data_dir), pairing, min_support=min_support)
+    return similarity.correlations(moments, min_support)
 
 
 def most_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +50,14 @@ def pair_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_support_10(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered item pairs co-rated at least 10 times: ``item_a, item_b, n``."""
-    return similarity.supported(_moments(spark, data_dir), 10).select("item_a", "item_b", "n")
+    moments = corating.pair_moments(tables.ratings(spark, data_dir), min_support=10)
+    return moments.select("item_a", "item_b", "n")
 
 
 def min_support_11(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ordered item pairs co-rated at least 11 times: ``item_a, item_b, n``."""
-    return similarity.supported(_moments(spark, data_dir), 11).select("item_a", "item_b", "n")
+    moments = corating.pair_moments(tables.ratings(spark, data_dir), min_support=11)
+    return moments.select("item_a", "item_b", "n")
 
 
 def item_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +82,25 @@ def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.neighbor_lists(_correlations(spark, data_dir, 10))
 
 
+def _item_correlations(spark: SparkSession, data_dir: str, item_id: int, min_support: int = 10) -> DataFrame:
+    moments = corating.moments_with_item(tables.ratings(spark, data_dir), item_id, min_support)
+    return similarity.correlations(moments, min_support)
+
+
 def item_lookup(spark: SparkSession, data_dir: str, item_id: int = LOOKUP_ITEM) -> DataFrame:
-    """One item's neighbour list as a single nested row (item 50 by default)."""
-    corr = _correlations(spark, data_dir, 10).where(F.col("item_a") == F.lit(item_id))
-    return neighbors.neighbor_lists(corr)
+    """One item's neighbour list as a single nested row (item 50 by default).
+
+    Only the item's own pairs are computed, with a star join on user.
+    """
+    return neighbors.neighbor_lists(_item_correlations(spark, data_dir, item_id))
 
 
 def similar_to_item(spark: SparkSession, data_dir: str, item_id: int = LOOKUP_ITEM) -> DataFrame:
-    """All qualifying neighbours of one item with correlation and support (item 50 by default)."""
-    return neighbors.neighbors_of(_correlations(spark, data_dir, 10), item_id)
+    """All qualifying neighbours of one item with correlation and support (item 50 by default).
+
+    Only the item's own pairs are computed, with a star join on user.
+    """
+    return neighbors.neighbors_of(_item_correlations(spark, data_dir, item_id), item_id)
 
 
 def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:

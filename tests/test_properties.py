@@ -121,3 +121,12 @@ def test_result_does_not_depend_on_partitioning(spark):
             tuple(r) for r in similarity.correlations(corating.pair_moments(df.repartition(n)), 5).collect()
         )
         assert again == base
+
+
+@SETTINGS
+@given(rows_strategy, st.integers(1, 5))
+def test_star_join_equals_full_pairing_for_one_item(spark, rows, item):
+    df = spark.createDataFrame(rows, RATINGS)
+    star = {tuple(r) for r in corating.moments_with_item(df, item).collect()}
+    full = {tuple(r) for r in corating.pair_moments(df).where(f"item_a = {item}").collect()}
+    assert star == full

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from simkit.plans import estimates, ingest, pairs, quality, similarity, storage, text
+from simkit.plans import catalog, estimates, ingest, pairs, quality, similarity, storage, text
 from simkit.plans.sql import reference_sql
 from support import data_dir, duckdb_rows, multiset_diff
 
@@ -66,6 +66,8 @@ QUERIES = {
     "quarantine_summary": quality.quarantine_summary,
     "item_correlations_stored": storage.item_correlations_stored,
     "pair_support_estimate": estimates.pair_support_estimate,
+    "item_rating_summary": catalog.item_rating_summary,
+    "best_neighbor_titles": catalog.best_neighbor_titles,
 }
 
 SQL = reference_sql()
@@ -86,6 +88,8 @@ WIDER = [
     "word_counts",
     "ratings_quality_report",
     "duplicate_ratings_report",
+    "item_rating_summary",
+    "best_neighbor_titles",
 ]
 
 

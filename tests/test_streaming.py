@@ -121,3 +121,50 @@ def test_incremental_pairing_rejects_positional(spark):
     groups = spark.createDataFrame([(1, 1, 1.0, 1, 0)], "user_id long, item_id long, rating double, m long, m0 long")
     with pytest.raises(ValueError):
         corating.canonical_from_groups(groups, corating.POSITIONAL)
+
+
+class _State:
+    """A stand-in for Spark's per-group state in unit tests."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_user_pairing_emits_exactly_the_new_co_ratings():
+    import random
+    from collections import Counter
+
+    import pandas as pd
+
+    rng = random.Random(3)
+    for _ in range(30):
+        rows = [(rng.randint(1, 4), rng.choice([1.0, 2.5, 4.0])) for _ in range(rng.randint(0, 25))]
+        cuts = sorted(rng.sample(range(len(rows) + 1), k=min(3, len(rows) + 1)))
+        state_obj, emitted = _State(), Counter()
+        start = 0
+        for cut in cuts + [len(rows)]:
+            part = rows[start:cut]
+            start = cut
+            batch = pd.DataFrame({"item_id": [r[0] for r in part], "rating": [r[1] for r in part]})
+            # Each micro-batch arrives as one or more pandas chunks.
+            chunks = [batch.iloc[: len(batch) // 2], batch.iloc[len(batch) // 2 :]]
+            for out in stream_similarity._user_pairs((1,), iter(chunks), state_obj):
+                for a, b, w, x, y in out.itertuples(index=False):
+                    emitted[(a, b, x, y)] += w
+        want = Counter()
+        for p, (ia, xa) in enumerate(rows):
+            for q, (ib, xb) in enumerate(rows):
+                if p != q and ia != ib:
+                    want[(ia, ib, xa, xb)] += 1
+        assert +emitted == want

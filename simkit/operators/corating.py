@@ -136,6 +136,7 @@ def co_ratings(
     pairing: str = DISTINCT_ITEMS,
     keep_user: bool = False,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    join_hint: str | None = None,
 ) -> DataFrame:
     """One row per co-rating: ``[user_id,] item_a, rating_a, item_b, rating_b``.
 
@@ -148,8 +149,9 @@ def co_ratings(
       (d² rows for a user with d rows).
 
     Rows with a null user, item or rating are ignored; repeats count each time.
+    ``join_hint`` overrides the physical join (see ``DEFAULT_JOIN_HINT``).
     """
-    pairs = group_pairs(rating_groups(ratings), half=False, block_rows=block_rows)
+    pairs = group_pairs(rating_groups(ratings), half=False, block_rows=block_rows, join_hint=join_hint)
     if pairing == DISTINCT_ITEMS:
         pairs = pairs.where(F.col("ia") != F.col("ib"))
     elif pairing not in (POSITIONAL, ALL_ROWS):
@@ -168,6 +170,17 @@ def co_ratings(
     return out.select(*head, "item_a", "item_b", "rating_a", "rating_b")
 
 
+def replicated_join_hint(ratings: DataFrame, max_groups: int) -> str:
+    """``broadcast`` when the counted rating groups number at most ``max_groups``, else the default.
+
+    Replicating one side of the self-join to every task avoids its shuffle,
+    but the side grows with the data, so it is replicated only after counting
+    it: the count is one pass over the ratings with map-side combine, and
+    beyond the limit the join stays a sort-merge join.
+    """
+    return "broadcast" if rating_groups(ratings).count() <= max_groups else DEFAULT_JOIN_HINT
+
+
 def _moment_struct(a: Column, b: Column, w: Column, x: Column, y: Column) -> Column:
     return F.struct(
         a.alias("a"), b.alias("b"), w.alias("w"), x.alias("x"), y.alias("y")

@@ -34,6 +34,7 @@ QUERIES = {
     "min_support_11": similarity.min_support_11,
     "item_lookup": similarity.item_lookup,
     "corating_join": pairs.corating_join,
+    "corating_join_broadcast": pairs.corating_join_broadcast,
     "corating_positional": pairs.corating_positional,
     "user_histories": pairs.user_histories,
     "pair_bags": pairs.pair_bags,

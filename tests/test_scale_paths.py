@@ -72,3 +72,15 @@ def test_top_k_keeps_only_k_per_item_with_ties_by_id(spark):
     corr = spark.createDataFrame(rows, "item_a long, item_b long, corr double, n long")
     top = neighbors.top_k(corr, 3).where(F.col("item_id") == 1).collect()
     assert [(r.rank, r.neighbor_id) for r in top] == [(1, 2), (2, 3), (3, 4)]
+
+
+def test_replicated_join_only_below_its_size_check(spark):
+    r = tables.ratings(spark, data_dir("sf0.001"))
+    small = corating.replicated_join_hint(r, 10_000_000)
+    large = corating.replicated_join_hint(r, 10)
+    assert small == "broadcast"
+    assert large == corating.DEFAULT_JOIN_HINT
+    for hint, join in ((small, "BroadcastHashJoin"), (large, "SortMergeJoin")):
+        df = corating.co_ratings(r, corating.ALL_ROWS, join_hint=hint)
+        assert join in df._jdf.queryExecution().executedPlan().toString()
+        assert df.count() == corating.co_ratings(r, corating.ALL_ROWS).count()

@@ -111,9 +111,10 @@ def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
 def threshold_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose best neighbour differs between support thresholds 10 and 11.
 
-    Both results come from one set of moments; the plan reuses its exchange.
+    Both results come from one set of moments (pairs with n >= 10, filtered
+    before mirroring); the plan reuses its exchange for the two rankings.
     """
-    moments = _moments(spark, data_dir)
+    moments = corating.pair_moments(tables.ratings(spark, data_dir), min_support=10)
     r10 = neighbors.best_neighbor(similarity.correlations(moments, 10))
     r11 = neighbors.best_neighbor(similarity.correlations(moments, 11))
     return neighbors.compare_results(r10, r11, "10", "11").select(

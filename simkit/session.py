@@ -43,7 +43,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to the directory set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set: a machine-local folder is not safe on a cluster.
+    When neither is set, a ``local`` master (one machine, so any folder is
+    shared by all its executor threads) gets a fresh temporary folder; on a
+    cluster this raises, because a machine-local folder is not safe there.
     """
     root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if not root:
@@ -53,6 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="simkit-checkpoint-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared scratch folder: set spark.checkpoint.dir (or call "

@@ -63,3 +63,17 @@ def test_sampled_correlations_cover_supported_pairs(spark):
     approx = estimates.item_correlations_approx(spark, folder).collect()
     assert approx
     assert all(-1.0 <= r.corr <= 1.0 and r.n >= 10 and r.n_sampled >= 1 for r in approx)
+
+
+def test_sampled_correlations_track_the_exact_ones(spark):
+    from simkit.plans import similarity
+
+    folder = data_dir("sf0.01")
+    exact = {(r.item_a, r.item_b): (r.corr, r.n) for r in similarity.item_correlations(spark, folder).collect()}
+    approx = estimates.item_correlations_approx(spark, folder).collect()
+    well_sampled = [r for r in approx if r.n_sampled >= 100 and (r.item_a, r.item_b) in exact]
+    assert len(well_sampled) >= 100
+    errors = sorted(abs(r.corr - exact[(r.item_a, r.item_b)][0]) for r in well_sampled)
+    assert errors[len(errors) // 2] <= 0.1
+    support_errors = sorted(abs(r.n - exact[(r.item_a, r.item_b)][1]) / exact[(r.item_a, r.item_b)][1] for r in well_sampled)
+    assert support_errors[len(support_errors) // 2] <= 0.25

@@ -136,6 +136,7 @@ def test_nulls_are_ignored_by_pairing(spark):
     assert sorted((r.item_a, r.item_b) for r in corating.co_ratings(df).collect()) == [(10, 30), (30, 10)]
 
 
+# Made-up upload lines: well-formed, short, padded, non-numeric and junk.
 LINES = [
     "1\t10\t4\t900",
     "2\t10\t5",

@@ -119,6 +119,15 @@ def group_pairs(
     """
     left, right = _sides(blocked_groups(groups, block_rows), half)
     hint = join_hint or DEFAULT_JOIN_HINT
+    if hint in ("merge", "shuffle_hash"):
+        # Fix the join's width explicitly: adaptive execution would coalesce
+        # partitions by their input size, but this join's output grows with
+        # the square of it, so a few megabytes of input can mean millions
+        # of pairs. A repartition with an explicit count is never coalesced,
+        # and both sides share it, so the join adds no further exchange.
+        width = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        left = left.repartition(width, "user_id", "bi", "bj")
+        right = right.repartition(width, "user_id", "bi", "bj")
     if hint != "auto":
         right = right.hint(hint)
     return left.join(right, ["user_id", "bi", "bj"], "inner")

@@ -19,6 +19,10 @@ that step distributed and exact:
   x and y swapped, so the moment path emits each unordered pair once and
   mirrors after aggregation, halving the join output. Partial aggregation runs
   in the join tasks, so the co-ratings themselves are never shuffled.
+* **A fixed join width.** Both join sides are hash-partitioned on
+  (user, block, block) into ``spark.sql.shuffle.partitions`` parts, which
+  adaptive execution never coalesces: it would size them by the join's
+  input, which says nothing about its quadratic output.
 """
 
 from __future__ import annotations
@@ -108,6 +112,13 @@ def _sides(blocked: DataFrame, half: bool) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
+def _join_width(spark) -> int:
+    try:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    except (TypeError, ValueError):
+        return spark.sparkContext.defaultParallelism
+
+
 def group_pairs(
     groups: DataFrame, half: bool, block_rows: int = DEFAULT_BLOCK_ROWS, join_hint: str | None = None
 ) -> DataFrame:
@@ -125,7 +136,7 @@ def group_pairs(
         # the square of it, so a few megabytes of input can mean millions
         # of pairs. A repartition with an explicit count is never coalesced,
         # and both sides share it, so the join adds no further exchange.
-        width = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        width = _join_width(groups.sparkSession)
         left = left.repartition(width, "user_id", "bi", "bj")
         right = right.repartition(width, "user_id", "bi", "bj")
     if hint != "auto":

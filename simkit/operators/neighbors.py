@@ -126,22 +126,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
             .withColumnRenamed("src", "v")
         )
         step = labels.join(spread, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "v",
+            F.col("label").alias("prev"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
+        # The round keeps each vertex's previous label, so convergence is
+        # read from the checkpointed round itself, without another join.
         jumped = (
             step.alias("s")
             .join(step.select(F.col("v").alias("lv"), F.col("label").alias("ll")), F.col("s.label") == F.col("lv"), "left")
-            .select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("ll"), F.col("s.label"))).alias("label"))
+            .select(
+                F.col("s.v").alias("v"),
+                F.col("s.prev").alias("prev"),
+                F.least(F.col("s.label"), F.coalesce(F.col("ll"), F.col("s.label"))).alias("label"),
+            )
             .checkpoint()
         )
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "v")
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("prev")).limit(1).count()
+        labels = jumped.select("v", "label")
         if changed == 0:
             break
     return labels.select(F.col("v").alias("item_id"), F.col("label").alias("cluster_id"))

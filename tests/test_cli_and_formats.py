@@ -83,3 +83,20 @@ def test_packed_bags_round_trip(spark):
     mismatched = packed.where(unpacked != F.col("ratings")).count()
     assert mismatched == 0
     assert packed.where(packed_ratings(F.col("ratings")) != F.col("packed")).count() == 0
+
+
+def test_stream_job_cli_resumes(spark, scratch):
+    from simkit.jobs import stream
+    from simkit.streaming import similarity as stream_similarity
+
+    schema = "user_id long, item_id long, rating double, ts long"
+    rows = [(u, i, float((u + 2 * i) % 5 + 1), u) for u in range(14) for i in range(3)]
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    spark.createDataFrame(rows[:20], schema).coalesce(1).write.parquet(f"{source}/a")
+    stream.main([f"{source}/*", work, "--once", "--partitions", "8"])
+    spark.createDataFrame(rows[20:], schema).coalesce(1).write.parquet(f"{source}/b")
+    stream.main([f"{source}/*", work, "--once", "--partitions", "8"])
+    got = sorted(tuple(r) for r in stream_similarity.read_top(spark, f"{work}/state").collect())
+    batch = spark.createDataFrame(rows, schema)
+    want = sorted(tuple(r) for r in most_similar.best_neighbors(batch).collect())
+    assert got == want and got

@@ -1,0 +1 @@
+"""Command-line jobs, runnable with ``spark-submit -m simkit.jobs.<name>``."""

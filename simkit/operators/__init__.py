@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: pairing, moments, correlation, ranking, bags and text."""

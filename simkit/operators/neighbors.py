@@ -102,12 +102,13 @@ def compare_results(left: DataFrame, right: DataFrame, left_tag: str, right_tag:
     return l.join(r, "item_id", "full_outer").where(~same)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each vertex of an undirected graph with the smallest id of its component.
 
     ``edges`` has columns ``src, dst``. Each round, every vertex takes the
     smallest label among itself and its neighbours, then follows its label
-    one hop (pointer jumping), which shortens long chains quickly. Every
+    one hop (pointer jumping), which shortens long chains quickly. Labels only
+    fall, so the rounds end, and they end only when no label changes. Every
     round's labels are checkpointed to the shared checkpoint folder, so the
     lineage stays short and a lost executor costs one round at most. Output:
     ``item_id, cluster_id``.
@@ -118,7 +119,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = und.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
     labels = labels.withColumnRenamed("src", "v").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = (
             und.join(labels.withColumnRenamed("v", "dst"), "dst")
             .groupBy("src")
@@ -145,5 +146,4 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         changed = jumped.where(F.col("label") != F.col("prev")).limit(1).count()
         labels = jumped.select("v", "label")
         if changed == 0:
-            break
-    return labels.select(F.col("v").alias("item_id"), F.col("label").alias("cluster_id"))
+            return labels.select(F.col("v").alias("item_id"), F.col("label").alias("cluster_id"))

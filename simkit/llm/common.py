@@ -43,6 +43,17 @@ def words_of(text: str | None, lower: bool = False) -> list[bytes]:
     return (raw.translate(LOWER_BYTES) if lower else raw).split()
 
 
+def in_slices(batches, size: int = 4 << 20):
+    """Cut Arrow batches into slices of about ``size`` bytes, and of one row at least.
+
+    Python objects take several times the memory of the Arrow data they are made from.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * size // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def with_computed(docs: DataFrame, fields: str, compute, keep: list[str] | None = None) -> DataFrame:
     """Add columns that Python computes from whole Arrow batches of rows.
 
@@ -57,11 +68,10 @@ def with_computed(docs: DataFrame, fields: str, compute, keep: list[str] | None
     types = to_arrow_schema(new)
 
     def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                computed = [pa.array(v, t.type) for v, t in zip(compute(batch), types, strict=True)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(f.name) for f in old] + computed, [f.name for f in old] + new.names
-                )
+        for batch in in_slices(batches):
+            computed = [pa.array(v, t.type) for v, t in zip(compute(batch), types, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(f.name) for f in old] + computed, [f.name for f in old] + new.names
+            )
 
     return docs.mapInArrow(run, T.StructType([*old, *new]))

@@ -25,10 +25,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simkit.llm.common import stored, words_of
+from simkit.llm.common import in_slices, stored, words_of
 
 #: Tokens of one chunk of documents, besides those of a longer document.
-CHUNK = 1_000_000
+CHUNK = 500_000
 #: Stands in for the end of a text, which is also the context of its first word.
 END = b"\n"
 
@@ -80,7 +80,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
     token is unknown and has the one probability that is left.
     """
     spark, s = docs.sparkSession, settings
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # small ones, as each must fit into memory
     blob = pa.schema([("chunk", pa.int64()), ("shard", pa.int32()), ("data", pa.list_(pa.binary()))])
 
     def row(chunk: int, shard: int, *arrays) -> dict:
@@ -114,7 +114,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
                     yield row(name, shard, distinct[a:b], np.diff(each[a : b + 1]).astype("uint32"),
                               context[e].astype("uint16"), counts[e].astype("uint32"))
 
-        for batch in batches:
+        for batch in in_slices(batches):
             for doc_id, text, trains in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "trains")), strict=True):
                 words = words_of(text, lower=True)
                 ids.append(doc_id)
@@ -139,7 +139,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
 
         def numbers(batches):
             total = 0
-            for batch in batches:
+            for batch in in_slices(batches):
                 total = total + sum(np.frombuffer(d[column], "int64") for d in batch.column("data").to_pylist())
             if np.ndim(total):
                 yield pa.RecordBatch.from_pydict({"at": np.arange(len(total)), "n": total})

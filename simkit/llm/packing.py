@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simkit.llm.common import stored, with_computed
+from simkit.llm.common import in_slices, stored, with_computed
 from simkit.llm.tokens import Encoder
 
 #: Tokens of one index. A task works through as many shards as it has rows for.
@@ -38,11 +38,12 @@ def _sketches(ids: np.ndarray) -> tuple[int, int]:
 
 def token_table(docs: DataFrame, tokenizer: str, end: int = 2) -> DataFrame:
     """Encode all texts once: ``doc_id, ids`` (binary, 32-bit), ``near, nearer`` to order them by."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared, own = docs.sparkSession.sparkContext.broadcast(tokenizer), []
 
     def encode(batch):
-        encoder = Encoder(shared.value)
-        ids = [encoder.encode(text, end) for text in batch.column("text").to_pylist()]
+        if not own:  # once per task, so that it can remember words
+            own.append(Encoder(shared.value))
+        ids = [own[0].encode(text, end) for text in batch.column("text").to_pylist()]
         return [ids, *zip(*(_sketches(np.frombuffer(i, "<u4")) for i in ids), strict=True)]
 
     return with_computed(docs.select("doc_id", "text"), "ids binary, near long, nearer long", encode, keep=["doc_id"])
@@ -53,7 +54,7 @@ def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
 
     def count(batches):
         seen, n, total = np.zeros(1, "int64"), 0, 0
-        for batch in batches:
+        for batch in in_slices(batches):
             for ids in batch.column("ids").to_pylist():
                 distinct = np.unique(np.frombuffer(ids, "<u4"))
                 if distinct[-1] >= len(seen):
@@ -170,7 +171,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> D
 
         def pieces():
             names, ids, held = [], [], 0
-            for batch in batches:
+            for batch in in_slices(batches):
                 for name, data in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "ids")), strict=True):
                     names.append(name)
                     ids.append(np.frombuffer(data, "<u4"))
@@ -187,7 +188,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> D
 
         for row in pieces():
             rows.append(row)
-            if len(rows) == 4096:
+            if len(rows) == 512:
                 yield batch_of(rows)
                 rows = []
         if rows:

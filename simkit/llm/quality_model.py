@@ -119,10 +119,10 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3, keep: li
     Whole texts count. A null or empty text scores by the always-present
     feature alone. Only ``text`` is read, so repeated texts score alike.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights.astype("float32"))
+    shared, hashes = docs.sparkSession.sparkContext.broadcast(weights.astype("float32")), WordHashes()
 
     def judge(batch):
-        hashes, w, out = WordHashes(), shared.value, []
+        w, out = shared.value, []
         for text in batch.column("text").to_pylist():
             count = np.bincount(features(text, hashes).astype("int64"), minlength=1)
             at = np.flatnonzero(count)

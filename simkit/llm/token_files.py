@@ -20,11 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from simkit.llm.common import in_slices
 from simkit.llm.elias_fano import EliasFano
 from simkit.llm.tokens import Encoder
 
 #: Bytes of ids that a task reads at once, besides those of a longer document.
-BLOCK = 32 << 20
+BLOCK = 16 << 20
 
 
 def _absolute(spark: SparkSession, folder: str) -> str:
@@ -53,7 +54,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 2) -> None:
         name = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}"
         ids, ends, without = [], [], 0
         with where.open_output_stream(f"{path}/{name}.ids") as out:
-            for batch in batches:
+            for batch in in_slices(batches):
                 for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
                     tokens = np.frombuffer(encoder.encode(text, end), "<u4").astype(width)
                     out.write(tokens.tobytes())

@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 
-import numpy as np
 import regex
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_BPE = "word_bpe_49k.json"
-#: Distinct pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Distinct words, and pieces of words, whose ids a task remembers before it starts anew.
+REMEMBERED = 250_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -21,12 +21,36 @@ def read_tokenizer(folder: str | None = None, name: str = WORD_BPE) -> str:
         return file.read()
 
 
+class _Pieces(dict):
+    """Ids of the pieces that a tokenizer's pattern finds, as bytes."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        # Byte-level models write each byte as a character of its own.
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters: dict[int, str] = {}
+        for code in (*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x10000, 64), *range(0x10000, 0x110000, 4096)):
+            self.letters.update(zip(chr(code).encode(), level.pre_tokenize_str(chr(code))[0][0], strict=True))
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+    def encode(self, piece: str) -> bytes:
+        if not (piece.isascii() and piece.isalpha()):
+            piece = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+
+
 class Encoder(dict):
     """Ids of whole texts as little-endian unsigned 32-bit integers.
 
-    Tokenizers that only lower-case and then encode the matches of a pattern
-    one by one give the same ids piece by piece, which allows remembering
-    pieces. Any other tokenizer gets whole texts. Names of special tokens in a
+    Byte-level tokenizers that only lower-case and then encode the matches of a
+    pattern one by one give the same ids word by word, which allows remembering
+    words. Any other tokenizer gets whole texts. Names of special tokens in a
     text are ordinary text.
     """
 
@@ -35,31 +59,33 @@ class Encoder(dict):
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
         self.pattern = _pattern(json.loads(content))
-        if self.pattern:
-            self.tokenizer.normalizer = None  # encode() has done its work by then
+        self.pieces = _Pieces(self.tokenizer) if self.pattern else {}
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        ids = self[piece] = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        if word.isascii() and word.isalpha():  # a single piece
+            ids = self[word] = self.pieces.encode(word.lower())
+            return ids
+        # Capital sigma would take another form at the end of a word.
+        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
+        ids = self[word] = b"".join([self.pieces[piece] for piece in self.pattern.findall(plain)])
         return ids
 
     def encode(self, text: str | None, end: int | None = None) -> bytes:
         """The ids of a text, none for null, and then ``end``."""
         text, last = text or "", b"" if end is None else end.to_bytes(4, "little")
         if not self.pattern:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() + last
-        # Capital sigma would take another form at the end of a word.
-        plain = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        return b"".join(map(self.__getitem__, self.pattern.findall(plain))) + last
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + last
+        return b"".join([self[word] for word in text.replace("\n", " ").split(" ")]) + last
 
 
 def _pattern(spec: dict):
     """The pattern whose matches are encoded one by one, or None if the tokenizer works otherwise."""
     steps = (spec.get("normalizer") or {}).get("normalizers", [])
     splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
-    first = splits[0]
-    if [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and first.get("type") == "Split":
+    first, last = splits[0], {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    if [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and splits[1:] == [last] and first["type"] == "Split":
         if first["behavior"] == "Removed" and first["invert"] and "Regex" in first["pattern"]:
             return regex.compile(first["pattern"]["Regex"])
     return None

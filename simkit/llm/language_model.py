@@ -21,6 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +85,11 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
     blob = pa.schema([("chunk", pa.int64()), ("shard", pa.int32()), ("data", pa.list_(pa.binary()))])
 
     def row(chunk: int, shard: int, *arrays) -> dict:
-        return {"chunk": chunk, "shard": shard, "data": [np.ascontiguousarray(a).tobytes() for a in arrays]}
+        pack = zstandard.ZstdCompressor().compress
+        return {"chunk": chunk, "shard": shard, "data": [pack(np.ascontiguousarray(a).tobytes()) for a in arrays]}
+
+    def array(data: bytes, kind: str) -> np.ndarray:
+        return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
 
     def list_entries(batches):
         digest, end = xxhash.xxh64_intdigest, np.array([xxhash.xxh64_intdigest(END)], "uint64")
@@ -104,7 +109,10 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
             owner, context = entry // s.contexts, entry % s.contexts
             in_training = np.bincount(context, counts, s.contexts).astype("int64")
             null = np.array([i is None for i in ids])
-            yield row(name, -1, np.array([i or 0 for i in ids], "int64"), null, np.array(known), lengths, where.astype("uint32"),
+            # A text's probability doesn't depend on the order of its factors; sorted, they take half the space.
+            where = where[np.lexsort((where, np.repeat(np.arange(len(parts)), lengths)))]
+            steps = np.diff(where, prepend=0).astype("int32")
+            yield row(name, -1, np.array([i or 0 for i in ids], "int64"), null, np.array(known), lengths, steps,
                       context.astype("uint16"), np.bincount(owner).astype("uint32"), in_training)
             cuts = np.searchsorted(distinct % np.uint64(shards), np.arange(shards + 1))
             each = np.searchsorted(owner, np.arange(len(distinct) + 1))
@@ -140,7 +148,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         def numbers(batches):
             total = 0
             for batch in in_slices(batches):
-                total = total + sum(np.frombuffer(d[column], "int64") for d in batch.column("data").to_pylist())
+                total = total + sum(array(d[column], "int64") for d in batch.column("data").to_pylist())
             if np.ndim(total):
                 yield pa.RecordBatch.from_pydict({"at": np.arange(len(total)), "n": total})
 
@@ -157,7 +165,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
     def seat_shard(table: pa.Table) -> pa.Table:
         lists = table.column("data").to_pylist()
         words, sizes, contexts, counts = (
-            [np.frombuffer(d[i], kind) for d in lists] for i, kind in enumerate(("uint64", "uint32", "uint16", "uint32"))
+            [array(d[i], kind) for d in lists] for i, kind in enumerate(("uint64", "uint32", "uint16", "uint32"))
         )
         distinct, word = np.unique(np.concatenate(words), return_inverse=True)
         key = np.repeat(word, np.concatenate(sizes)) * s.contexts + np.concatenate(contexts)
@@ -198,13 +206,14 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
 
     def score_chunk(table: pa.Table) -> pa.Table:
         rows = sorted(zip(table.column("shard").to_pylist(), table.column("data").to_pylist(), strict=True), key=lambda r: r[0])
-        ids, null, known, lengths, where, context, entries, _ = (
-            np.frombuffer(d, k) for d, k in zip(rows[0][1], ("int64", "bool", "bool", "int64", "uint32", "uint16", "uint32", "int64"), strict=True)
+        ids, null, known, lengths, steps, context, entries, _ = (
+            array(d, k) for d, k in zip(rows[0][1], ("int64", "bool", "bool", "int64", "int32", "uint16", "uint32", "int64"), strict=True)
         )
         total, above, c, seated = (
-            np.concatenate([np.frombuffer(d[i], "uint32").reshape(size, -1) for _, d in rows[1:]], axis=1)
+            np.concatenate([array(d[i], "uint32").reshape(size, -1) for _, d in rows[1:]], axis=1)
             for i, size in enumerate((1, 2 * kept, 1, kept))
         )
+        where = np.cumsum(steps, dtype="int64")
         total, c, p = total[0].astype("int64"), c[0].astype("int64"), np.zeros(len(context))
         for k in range(kept):
             guests, tables = sums[k, -2:]

@@ -43,7 +43,7 @@ def token_table(docs: DataFrame, tokenizer: str, end: int = 2) -> DataFrame:
     def encode(batch):
         if not own:  # once per task, so that it can remember words
             own.append(Encoder(shared.value))
-        ids = [own[0].encode(text, end) for text in batch.column("text").to_pylist()]
+        ids = own[0].encode(batch.column("text").to_pylist(), end)
         return [ids, *zip(*(_sketches(np.frombuffer(i, "<u4")) for i in ids), strict=True)]
 
     return with_computed(docs.select("doc_id", "text"), "ids binary, near long, nearer long", encode, keep=["doc_id"])

@@ -55,8 +55,9 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end: int = 2) -> None:
         ids, ends, without = [], [], 0
         with where.open_output_stream(f"{path}/{name}.ids") as out:
             for batch in in_slices(batches):
-                for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
-                    tokens = np.frombuffer(encoder.encode(text, end), "<u4").astype(width)
+                encoded = encoder.encode(batch.column("text").to_pylist(), end)
+                for doc_id, data in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
+                    tokens = np.frombuffer(data, "<u4").astype(width)
                     out.write(tokens.tobytes())
                     ends.append(len(tokens) + (ends[-1] if ends else 0))
                     if doc_id is None:

@@ -1,4 +1,4 @@
-"""Encode texts with a public tokenizer file, each distinct piece of text only once per task."""
+"""Encode texts with a public tokenizer file, each distinct word only once where possible."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_BPE = "word_bpe_49k.json"
-#: Distinct words, and pieces of words, whose ids a task remembers before it starts anew.
-REMEMBERED = 250_000
+#: Distinct words, and parts of words, whose ids a task remembers before it starts anew.
+REMEMBERED = 500_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -21,28 +21,15 @@ def read_tokenizer(folder: str | None = None, name: str = WORD_BPE) -> str:
         return file.read()
 
 
-class _Pieces(dict):
-    """Ids of the pieces that a tokenizer's pattern finds, as bytes."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.model = tokenizer.model
-        # Byte-level models write each byte as a character of its own.
-        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.letters: dict[int, str] = {}
-        for code in (*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x10000, 64), *range(0x10000, 0x110000, 4096)):
-            self.letters.update(zip(chr(code).encode(), level.pre_tokenize_str(chr(code))[0][0], strict=True))
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[piece] = self.encode(piece)
-        return ids
-
-    def encode(self, piece: str) -> bytes:
-        if not (piece.isascii() and piece.isalpha()):
-            piece = piece.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-        return array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+def _pattern(spec: dict):
+    """The pattern whose matches are encoded one by one, or None if the tokenizer works otherwise."""
+    steps = [s["type"] for s in (spec.get("normalizer") or {}).get("normalizers", [])]
+    first, *rest = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
+    level = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    if steps == ["NFC", "Replace", "Lowercase"] and rest == [level] and first["type"] == "Split":
+        if first["behavior"] == "Removed" and first["invert"] and "Regex" in first["pattern"]:
+            return regex.compile(first["pattern"]["Regex"])
+    return None
 
 
 class Encoder(dict):
@@ -50,42 +37,39 @@ class Encoder(dict):
 
     Byte-level tokenizers that only lower-case and then encode the matches of a
     pattern one by one give the same ids word by word, which allows remembering
-    words. Any other tokenizer gets whole texts. Names of special tokens in a
-    text are ordinary text.
+    words and their parts. Any other tokenizer gets whole texts. Names of
+    special tokens in a text are ordinary text.
     """
 
     def __init__(self, content: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.pattern = _pattern(json.loads(content))
-        self.pieces = _Pieces(self.tokenizer) if self.pattern else {}
+        self.pattern, self.model, self.letters = _pattern(json.loads(content)), self.tokenizer.model, {}
+        # Byte-level models write each byte as a character of its own.
+        level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        for code in (*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x10000, 64), *range(0x10000, 0x110000, 4096)):
+            self.letters.update(zip(chr(code).encode(), level.pre_tokenize_str(chr(code))[0][0], strict=True))
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if word.isascii() and word.isalpha():  # a single piece
-            ids = self[word] = self.pieces.encode(word.lower())
-            return ids
-        # Capital sigma would take another form at the end of a word.
-        plain = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        ids = self[word] = b"".join([self.pieces[piece] for piece in self.pattern.findall(plain)])
+        if word.isascii() and word.isalpha():
+            parts = [word.lower()]
+        else:  # capital sigma would take another form at the end of a word
+            parts = self.pattern.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
+        if parts == [word]:
+            letters = word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+        else:
+            ids = b"".join([self[part] for part in parts])
+        self[word] = ids
         return ids
 
-    def encode(self, text: str | None, end: int | None = None) -> bytes:
-        """The ids of a text, none for null, and then ``end``."""
-        text, last = text or "", b"" if end is None else end.to_bytes(4, "little")
+    def encode(self, texts: list[str | None], end: int | None = None) -> list[bytes]:
+        """The ids of each text, none for null, and then ``end``."""
+        last = b"" if end is None else end.to_bytes(4, "little")
         if not self.pattern:
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + last
-        return b"".join([self[word] for word in text.replace("\n", " ").split(" ")]) + last
-
-
-def _pattern(spec: dict):
-    """The pattern whose matches are encoded one by one, or None if the tokenizer works otherwise."""
-    steps = (spec.get("normalizer") or {}).get("normalizers", [])
-    splits = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [{}])
-    first, last = splits[0], {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    if [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"] and splits[1:] == [last] and first["type"] == "Split":
-        if first["behavior"] == "Removed" and first["invert"] and "Regex" in first["pattern"]:
-            return regex.compile(first["pattern"]["Regex"])
-    return None
+            found = self.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+            return [array("I", one.ids).tobytes() + last for one in found]
+        return [b"".join([self[word] for word in (text or "").replace("\n", " ").split(" ")]) + last for text in texts]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from simkit.llm.common import in_slices, stored, words_of
 
 #: Tokens of one chunk of documents, besides those of a longer document.
-CHUNK = 500_000
+CHUNK = 1_000_000
 #: Stands in for the end of a text, which is also the context of its first word.
 END = b"\n"
 
@@ -119,7 +119,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
             for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if a < b:
                     e = slice(each[a], each[b])
-                    yield row(name, shard, distinct[a:b], np.diff(each[a : b + 1]).astype("uint32"),
+                    yield row(name, shard, np.diff(distinct[a:b], prepend=np.uint64(0)), np.diff(each[a : b + 1]).astype("uint32"),
                               context[e].astype("uint16"), counts[e].astype("uint32"))
 
         for batch in in_slices(batches):
@@ -167,6 +167,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         words, sizes, contexts, counts = (
             [array(d[i], kind) for d in lists] for i, kind in enumerate(("uint64", "uint32", "uint16", "uint32"))
         )
+        words = [np.cumsum(steps, dtype="uint64") for steps in words]
         distinct, word = np.unique(np.concatenate(words), return_inverse=True)
         key = np.repeat(word, np.concatenate(sizes)) * s.contexts + np.concatenate(contexts)
         entry, where = np.unique(key, return_inverse=True)

@@ -58,12 +58,13 @@ class Encoder(dict):
             parts = [word.lower()]
         else:  # capital sigma would take another form at the end of a word
             parts = self.pattern.findall(unicodedata.normalize("NFC", word).replace("Σ", "σ").lower())
-        if parts == [word]:
-            letters = word if word.isascii() else word.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
-            ids = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
-        else:
-            ids = b"".join([self[part] for part in parts])
-        self[word] = ids
+        ids = self[word] = b"".join([self.get(part) or self._add(part) for part in parts])
+        return ids
+
+    def _add(self, part: str) -> bytes:
+        plain = part.isascii() and part.isprintable()
+        letters = part if plain else part.encode("utf-8", "replace").decode("latin-1").translate(self.letters)
+        ids = self[part] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
         return ids
 
     def encode(self, texts: list[str | None], end: int | None = None) -> list[bytes]:

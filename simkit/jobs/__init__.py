@@ -1 +1 @@
-"""Command-line jobs, runnable with ``spark-submit -m simkit.jobs.<name>``."""
+"""Command-line jobs, runnable with ``python -m simkit.jobs.<name>``."""

@@ -7,7 +7,7 @@ two outputs (and any job that follows) do not re-parse the lines.
 
 Run as a script::
 
-    spark-submit -m simkit.jobs.ingest LINES_PARQUET RATINGS_OUT QUARANTINE_OUT [--result RESULT_OUT]
+    python -m simkit.jobs.ingest LINES_PARQUET RATINGS_OUT QUARANTINE_OUT [--result RESULT_OUT]
 """
 
 from __future__ import annotations

@@ -8,7 +8,7 @@ it with the same pair table leaves the top table unchanged.
 
 Run as a script::
 
-    spark-submit -m simkit.jobs.stored RATING_FILES PAIR_TABLE TOP_TABLE [--min-support 11]
+    python -m simkit.jobs.stored RATING_FILES PAIR_TABLE TOP_TABLE [--min-support 11]
 """
 
 from __future__ import annotations
@@ -43,6 +43,8 @@ def refresh_top_table(
 ) -> int:
     """Stage 2: correlate the stored pairs, upsert each item's best neighbour; returns the version."""
     best = neighbors.best_neighbor(similarity.correlations(moments_from_pair_table(spark, pair_table), min_support))
+    if versioned.latest_version(spark, top_table) is None:  # the first run
+        return versioned.commit(best, top_table)
     return versioned.upsert(spark, top_table, best, ["item_id"])
 
 
@@ -53,7 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("ratings", help="folder of tab-separated rating files (read leniently)")
     parser.add_argument("pair_table", help="versioned pair table folder")
-    parser.add_argument("top_table", help="versioned top table folder (must hold a version)")
+    parser.add_argument("top_table", help="versioned top table folder (made by the first run)")
     parser.add_argument("--min-support", type=int, default=TWO_STAGE_MIN_SUPPORT)
     parser.add_argument("--partitions", type=int, default=200)
     parser.add_argument("--stage", choices=["both", "pairs", "top"], default="both")

@@ -8,7 +8,7 @@ WORK resumes without losing or double-counting rows.
 
 Run as a script::
 
-    spark-submit -m simkit.jobs.stream SOURCE WORK [--top TOP_PARQUET] [--once] [--every "1 minute"]
+    python -m simkit.jobs.stream SOURCE WORK [--top TOP_PARQUET] [--once] [--every "1 minute"]
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 Run as a script::
 
-    spark-submit -m simkit.jobs.word_count INPUT_FOLDER OUTPUT_FOLDER [--partitions N]
+    python -m simkit.jobs.word_count INPUT_FOLDER OUTPUT_FOLDER [--partitions N]
 """
 
 from __future__ import annotations

@@ -20,6 +20,8 @@ def _merge_counts(batch: DataFrame, batch_id: int, root: str) -> None:
     """
     spark = batch.sparkSession
     if state.already_done(spark, root, batch_id):
+        # The tables have this batch, but Spark's own state must be committed for it too.
+        batch.write.format("noop").mode("overwrite").save()
         return
     counts = state.read(spark, root, "counts")
     merged = counts.join(batch.select("word"), "word", "left_anti").unionByName(batch.select("word", "n"))

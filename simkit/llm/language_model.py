@@ -86,10 +86,13 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
 
     def row(chunk: int, shard: int, *arrays) -> dict:
         pack = zstandard.ZstdCompressor().compress
-        return {"chunk": chunk, "shard": shard, "data": [pack(np.ascontiguousarray(a).tobytes()) for a in arrays]}
+        flat = [np.ravel(a) for a in arrays]
+        # The first bytes of all numbers, then the second ones: most upper bytes are zero and pack well.
+        return {"chunk": chunk, "shard": shard, "data": [pack(a.view("uint8").reshape(-1, a.itemsize).T.tobytes()) for a in flat]}
 
     def array(data: bytes, kind: str) -> np.ndarray:
-        return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+        unpacked = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "uint8")
+        return np.ascontiguousarray(unpacked.reshape(np.dtype(kind).itemsize, -1).T).ravel().view(kind)
 
     def list_entries(batches):
         digest, end = xxhash.xxh64_intdigest, np.array([xxhash.xxh64_intdigest(END)], "uint64")
@@ -191,12 +194,13 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
                 seated.append(t)
                 above += [guests, parent]
                 sums += [np.bincount(context, t, s.contexts).astype("int64"), [guests.sum(), parent.sum()]]
+        seats = sum(seated)  # the average over the sweeps needs no more than the sum
         out, w, e = [row(-1, 0, np.r_[(total > 0).sum(), *sums].astype("int64"))], 0, 0
         for chunk, a, b in zip(table.column("chunk").to_pylist(), words, contexts, strict=True):
             mine, entries = word[w : w + len(a)], where[e : e + len(b)]
             w, e = w + len(a), e + len(b)
             out.append(row(chunk, int(table.column("shard")[0].as_py()), *(x.astype("uint32") for x in (
-                total[mine], np.stack([x[mine] for x in above]), c[entries], np.stack([x[entries] for x in seated])))))
+                total[mine], np.stack([x[mine] for x in above]), c[entries], seats[entries]))))
         return pa.Table.from_pylist(out, blob)
 
     answers = stored(lists.where("shard >= 0").groupBy("shard").applyInArrow(seat_shard, schema), "seats")
@@ -210,18 +214,18 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         ids, null, known, lengths, steps, context, entries, _ = (
             array(d, k) for d, k in zip(rows[0][1], ("int64", "bool", "bool", "int64", "int32", "uint16", "uint32", "int64"), strict=True)
         )
-        total, above, c, seated = (
+        total, above, c, seats = (
             np.concatenate([array(d[i], "uint32").reshape(size, -1) for _, d in rows[1:]], axis=1)
-            for i, size in enumerate((1, 2 * kept, 1, kept))
+            for i, size in enumerate((1, 2 * kept, 1, 1))
         )
         where = np.cumsum(steps, dtype="int64")
-        total, c, p = total[0].astype("int64"), c[0].astype("int64"), np.zeros(len(context))
+        total, p = total[0].astype("int64"), kept * c[0].astype("int64") - s.discount * seats[0]
         for k in range(kept):
             guests, tables = sums[k, -2:]
             base = (s.parent_strength + s.parent_discount * tables) / (vocabulary + 1)
             parent = (above[2 * k] - s.parent_discount * above[2 * k + 1] + base) / (s.parent_strength + guests)
-            new = (s.strength + s.discount * sums[k, context]) * np.repeat(parent, entries)
-            p += (c - s.discount * seated[k] + new) / (s.strength + customers[context]) / kept
+            p += (s.strength + s.discount * sums[k, context]) * np.repeat(parent, entries)
+        p /= kept * (s.strength + customers[context])
         plain = np.repeat(np.log10(total + 0.1), entries)
         starts = np.cumsum(lengths) - lengths
         return pa.table({

@@ -120,13 +120,18 @@ def _join_width(spark) -> int:
 
 
 def group_pairs(
-    groups: DataFrame, half: bool, block_rows: int = DEFAULT_BLOCK_ROWS, join_hint: str | None = None
+    groups: DataFrame,
+    half: bool,
+    block_rows: int = DEFAULT_BLOCK_ROWS,
+    join_hint: str | None = None,
+    single_rows: bool = False,
 ) -> DataFrame:
     """Pairs of counted groups of one user: ``user_id, bi, bj, ia, xa, ma, ib, xb, mb``.
 
     Without ``half`` every ordered pair of groups (a group with itself
     included) appears once. With ``half`` the block pairs i > j are skipped;
-    callers then select one orientation from the diagonal blocks.
+    callers then select one orientation from the diagonal blocks. With
+    ``single_rows`` each of a first group's ``ma`` rows has its own pair.
     """
     left, right = _sides(blocked_groups(groups, block_rows), half)
     hint = join_hint or DEFAULT_JOIN_HINT
@@ -139,16 +144,19 @@ def group_pairs(
         width = _join_width(groups.sparkSession)
         left = left.repartition(width, "user_id", "bi", "bj")
         right = right.repartition(width, "user_id", "bi", "bj")
+    if single_rows:
+        left = left.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("ma")))).drop("copy")
     if hint != "auto":
         right = right.hint(hint)
     return left.join(right, ["user_id", "bi", "bj"], "inner")
 
 
-def _weight(mode: str) -> Column:
+def _partners(mode: str) -> Column:
+    """How many rows of the second group each row of the first one meets."""
     same_group = (F.col("ia") == F.col("ib")) & (F.col("xa") == F.col("xb"))
     if mode == POSITIONAL:
-        return F.when(same_group, F.col("ma") * (F.col("ma") - 1)).otherwise(F.col("ma") * F.col("mb"))
-    return F.col("ma") * F.col("mb")
+        return F.when(same_group, F.col("mb") - 1).otherwise(F.col("mb"))
+    return F.col("mb")
 
 
 def co_ratings(
@@ -171,34 +179,22 @@ def co_ratings(
     Rows with a null user, item or rating are ignored; repeats count each time.
     ``join_hint`` overrides the physical join (see ``DEFAULT_JOIN_HINT``).
     """
-    pairs = group_pairs(rating_groups(ratings), half=False, block_rows=block_rows, join_hint=join_hint)
+    # The first group's repeats are expanded before the join and the second's
+    # after it: one step that made all m_a * m_b copies would hold them in memory.
+    pairs = group_pairs(rating_groups(ratings), False, block_rows, join_hint, single_rows=True)
     if pairing == DISTINCT_ITEMS:
         pairs = pairs.where(F.col("ia") != F.col("ib"))
     elif pairing not in (POSITIONAL, ALL_ROWS):
         raise ValueError(f"unknown pairing {pairing!r}")
-    weight = _weight(pairing)
-    cols = [F.col("user_id")] if keep_user else []
-    cols += [
+    partners = _partners(pairing)
+    return pairs.where(partners > 0).select(
+        *(["user_id"] if keep_user else []),
         F.col("ia").alias("item_a"),
-        F.col("xa").alias("rating_a"),
         F.col("ib").alias("item_b"),
+        F.col("xa").alias("rating_a"),
         F.col("xb").alias("rating_b"),
-        F.explode(F.sequence(F.lit(1), weight)).alias("_copy"),
-    ]
-    out = pairs.where(weight > 0).select(*cols).drop("_copy")
-    head = ["user_id"] if keep_user else []
-    return out.select(*head, "item_a", "item_b", "rating_a", "rating_b")
-
-
-def replicated_join_hint(ratings: DataFrame, max_groups: int) -> str:
-    """``broadcast`` when the counted rating groups number at most ``max_groups``, else the default.
-
-    Replicating one side of the self-join to every task avoids its shuffle,
-    but the side grows with the data, so it is replicated only after counting
-    it: the count is one pass over the ratings with map-side combine, and
-    beyond the limit the join stays a sort-merge join.
-    """
-    return "broadcast" if rating_groups(ratings).count() <= max_groups else DEFAULT_JOIN_HINT
+        F.explode(F.sequence(F.lit(1), partners)).alias("copy"),
+    ).drop("copy")
 
 
 def _moment_struct(a: Column, b: Column, w: Column, x: Column, y: Column) -> Column:

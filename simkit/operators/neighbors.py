@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from simkit.operators.corating import clean_ratings
 from simkit.session import ensure_checkpoint_dir
 
+
 def _ranked(correlations: DataFrame) -> DataFrame:
     order = Window.partitionBy("item_a").orderBy(F.col("corr").desc(), F.col("item_b").asc())
     return correlations.withColumn("rank", F.row_number().over(order))
@@ -62,11 +64,6 @@ def neighbor_lists(correlations: DataFrame) -> DataFrame:
     return lists.select(F.col("item_a").alias("item_id"), neighbors.alias("neighbors"))
 
 
-def lookup(lists: DataFrame, item_id: int) -> DataFrame:
-    """One item's row of a per-item table; no rows when the item is unknown."""
-    return lists.where(F.col("item_id") == F.lit(item_id))
-
-
 def neighbors_of(correlations: DataFrame, item_id: int) -> DataFrame:
     """All qualifying neighbours of one item: ``item_id, neighbor_id, corr, n``.
 
@@ -147,3 +144,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = jumped.select("v", "label")
         if changed == 0:
             return labels.select(F.col("v").alias("item_id"), F.col("label").alias("cluster_id"))
+
+
+def recommend(ratings: DataFrame, similar: DataFrame, k: int = 10) -> DataFrame:
+    """The k best unrated items of every user: ``user_id, rank, item_id, score``.
+
+    ``similar`` holds a bounded number of neighbours per item, as ``top_k``
+    returns them. Each rating x of item a adds corr * x to every neighbour of a
+    with a positive correlation. Ties go to the smallest item id.
+    """
+    near = F.struct(F.col("neighbor_id").alias("item_id"), F.col("corr"))
+    lists = similar.where("corr > 0").groupBy("item_id").agg(F.collect_list(near).alias("near"))
+    rated = clean_ratings(ratings).groupBy("user_id", "item_id").agg(F.sum("rating").alias("x"))
+    # A rated item travels with the scores, marked, so leaving it out needs no further join.
+    itself = F.array(F.struct("item_id", F.lit(0.0).alias("score"), F.lit(True).alias("rated")))
+    others = F.transform("near", lambda b: F.struct(
+        b["item_id"].alias("item_id"), (b["corr"] * F.col("x")).alias("score"), F.lit(False).alias("rated")
+    ))
+    parts = rated.join(lists, "item_id", "left").select(
+        "user_id", F.inline(F.when(F.col("near").isNull(), itself).otherwise(F.concat(itself, others)))
+    )
+    scores = parts.groupBy("user_id", "item_id").agg(F.sum("score").alias("score"), F.max("rated").alias("rated"))
+    order = Window.partitionBy("user_id").orderBy(F.round("score", 9).desc(), F.col("item_id").asc())
+    ranked = scores.where(~F.col("rated")).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("user_id", "rank", "item_id", "score")

@@ -34,3 +34,19 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     order = Window.orderBy(F.col("n").desc(), F.col("word").asc())
     top = counts.orderBy(F.col("n").desc(), F.col("word").asc()).limit(k)
     return top.select(F.row_number().over(order).cast("int").alias("rank"), "word", "n")
+
+
+def distinctive_words(lines: DataFrame, text_col: str = "value", file_col: str = "path", k: int = 10) -> DataFrame:
+    """The k words that set each file apart: ``<file_col>, rank, word, n, score``.
+
+    ``score`` is the word's count in the file times ln(files / files with the
+    word). Words of every file are left out; ties go to the word that sorts first.
+    """
+    counts = tokenize(lines, text_col, (file_col,)).groupBy(file_col, "word").agg(F.count(F.lit(1)).alias("n"))
+    files = counts.agg(F.countDistinct(file_col)).scalar()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("f")).where(F.col("f") < files)
+    scored = counts.join(spread, "word").withColumn("score", F.col("n") * F.ln(files / F.col("f")))
+    # Sums of logarithms that are equal on paper may differ in the last digits.
+    order = Window.partitionBy(file_col).orderBy(F.round("score", 9).desc(), F.col("word").asc())
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select(file_col, "rank", "word", "n", "score")

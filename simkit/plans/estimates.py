@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from simkit.operators import corating, similarity
 from simkit.operators.text import words
 from simkit.plans.quality import user_fanout
-from simkit.session import ensure_checkpoint_dir
 from simkit.sources import tables
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: 1%, so
@@ -23,12 +22,13 @@ HISTORY_QUANTILES = [0.5, 0.9, 0.99, 0.999]
 # Rank accuracy of percentile_approx: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 100_000
 
-# Heavy hitters: report words with an estimated share of at least 0.095%,
-# from Misra-Gries summaries with this many counters per partition. Merged
-# summaries undercount by at most N / (counters + 1) = 0.005% of N, so
-# every word above 0.1% is reported and none below 0.09% is.
-HEAVY_HITTER_COUNTERS = 20_000
+# Heavy hitters: report words with an estimated share of at least 0.095%. A
+# sketch that tracks this many words errs by at most 3.5 / 100,000 = 0.0035%
+# of all tokens, so every word above 0.1% is reported and none below 0.09% is.
+# No more than 1 / 0.0009 words can have such a share.
+HEAVY_HITTER_TRACKED = 100_000
 HEAVY_HITTER_CUTOFF = 0.00095
+HEAVY_HITTER_MOST = 1112
 
 
 def item_raters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +51,9 @@ def pair_support_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-ratings and supported (n >= 10) pairs a full run would produce.
 
     ``co_ratings`` comes from per-user item counts alone (d² minus same-item
-    row pairs), with no pairing. ``supported_pairs`` counts pair supports
-    over one orientation of each pair, carrying a single counter instead of
-    the five sums, and doubles it; both figures are exact, so they are well
-    within the stated tolerances.
+    row pairs), with no pairing. ``supported_pairs`` does pair the rows, in one
+    orientation and with a single counter instead of the five sums, and
+    doubles it. Both figures are exact.
     """
     r = tables.ratings(spark, data_dir)
     co = user_fanout(r).agg(F.sum("fanout")).scalar()
@@ -91,45 +90,19 @@ def item_correlations_approx(
     )
 
 
-def _misra_gries(counters: int):
-    """A ``mapInPandas`` function: one Misra-Gries summary per partition.
+def frequent_words(tokens: DataFrame, tracked: int = HEAVY_HITTER_TRACKED) -> DataFrame:
+    """Words (column ``word``) with an estimated share of at least 0.095%: ``word, n``.
 
-    Each batch's exact counts are merged into the running summary; when it
-    holds more than ``counters`` words, the (counters+1)-th largest count is
-    subtracted from all and non-positive entries dropped. The partition's
-    summary undercounts every word by at most (its tokens) / (counters + 1).
-    The partition's token total is emitted as a row with a null word.
+    One aggregation gives the number of tokens and a sketch that tracks
+    ``tracked`` words, so memory stays bounded however many words there are.
     """
-    def run(batches):
-        import pandas as pd
-
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            w = batch["word"]
-            total += len(w)
-            summary = summary.add(w.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"word": summary.index.astype(object), "n": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "n": [total]})], ignore_index=True)
-
-    return run
+    top = F.expr(f"approx_top_k(word, {HEAVY_HITTER_MOST}, {tracked})")
+    found = tokens.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * HEAVY_HITTER_CUTOFF).select(
+        F.col("item").alias("word"), F.col("count").alias("n")
+    )
 
 
 def word_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words holding at least ~0.1% of all tokens, with estimated counts, in one pass.
-
-    Tokens are cut JVM-side; each partition keeps a bounded Misra-Gries
-    summary; summaries are summed per word. The summed summary is
-    checkpointed once so the token total and the estimates come from the
-    same single pass over the text.
-    """
-    ensure_checkpoint_dir(spark)
-    tokens = words(tables.read_table(spark, data_dir, "text_lines", "value"))
-    summaries = tokens.mapInPandas(_misra_gries(HEAVY_HITTER_COUNTERS), "word string, n long").checkpoint()
-    total = summaries.where(F.col("word").isNull()).agg(F.sum("n")).first()[0] or 0
-    est = summaries.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").alias("n"))
-    return est.where(F.col("n") >= F.lit(HEAVY_HITTER_CUTOFF * total))
+    """Words holding at least ~0.1% of all tokens, with estimated counts, in one pass."""
+    return frequent_words(words(tables.read_table(spark, data_dir, "text_lines", "value")))

@@ -34,10 +34,6 @@ def most_similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.best_neighbor(_correlations(spark, data_dir, 10))
 
 
-def most_similar_items_at(spark: SparkSession, data_dir: str, min_support: int) -> DataFrame:
-    return neighbors.best_neighbor(_correlations(spark, data_dir, min_support))
-
-
 def most_similar_items_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best neighbour per item where a user's repeated ratings of one item pair it with itself."""
     return neighbors.best_neighbor(_correlations(spark, data_dir, 10, corating.POSITIONAL))
@@ -67,14 +63,14 @@ def item_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corr_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unrounded ``r`` beside the rounded ``corr`` for every supported pair."""
-    return similarity.correlations(_moments(spark, data_dir), 10, keep_raw=True).select(
-        "item_a", "item_b", "r", "corr"
-    )
+    moments = corating.pair_moments(tables.ratings(spark, data_dir), min_support=10)
+    return similarity.correlations(moments, 10, keep_raw=True).select("item_a", "item_b", "r", "corr")
 
 
 def corr_zero_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supported pairs with a constant side, reported with correlation 0."""
-    return similarity.zero_variance_pairs(_moments(spark, data_dir), 10)
+    moments = corating.pair_moments(tables.ratings(spark, data_dir), min_support=10)
+    return similarity.zero_variance_pairs(moments, 10)
 
 
 def neighbor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +104,11 @@ def top_k_neighbors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataF
     return neighbors.top_k(_correlations(spark, data_dir, 10), k)
 
 
+def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the ten unrated items that most resemble what the user rated highly."""
+    return neighbors.recommend(tables.ratings(spark, data_dir), top_k_neighbors(spark, data_dir))
+
+
 def threshold_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose best neighbour differs between support thresholds 10 and 11.
 

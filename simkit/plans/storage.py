@@ -151,15 +151,9 @@ def pair_bags_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_similar_items_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best neighbour at support 10 over stored bags plus current ratings."""
-    entries = _stored_entries(spark, data_dir).select(
-        F.col("item_a").alias("a"), F.col("item_b").alias("b"), "w",
-        F.col("rating_a").alias("x"), F.col("rating_b").alias("y"),
-    )
-    # Stored entries already hold both orders; current ratings come in one
-    # orientation and are mirrored after aggregation.
-    stored_m = corating.moments_of(entries).withColumnRenamed("a", "item_a").withColumnRenamed("b", "item_b")
-    fresh_m = corating.pair_moments(tables.ratings(spark, data_dir))
-    both = stored_m.unionByName(fresh_m).groupBy("item_a", "item_b").agg(
+    # A stored bag is summed where it lies; only its sums are shuffled.
+    fresh = corating.pair_moments(tables.ratings(spark, data_dir))
+    both = moments_from_bags(spark, data_dir).unionByName(fresh).groupBy("item_a", "item_b").agg(
         *[F.sum(c).alias(c) for c in corating.MOMENT_COLUMNS]
     )
     return neighbors.best_neighbor(similarity.correlations(both, 10))

@@ -58,6 +58,14 @@ def test_heavy_hitters_meet_the_thresholds(spark):
         assert abs(n - exact[word]) <= 0.0001 * total
 
 
+def test_frequent_words_are_found_among_more_words_than_are_tracked(spark):
+    rare = spark.range(200_000).selectExpr("concat('w', id) AS word")
+    common = spark.range(5_000).selectExpr("concat('common', id % 5) AS word")
+    got = {r.word: r.n for r in estimates.frequent_words(rare.unionByName(common).repartition(8), 20_000).collect()}
+    assert set(got) == {f"common{i}" for i in range(5)}
+    assert all(abs(n - 1_000) <= 205_000 * 3.5 / 20_000 for n in got.values())
+
+
 def test_sampled_correlations_cover_supported_pairs(spark):
     folder = data_dir("sf0.01")
     approx = estimates.item_correlations_approx(spark, folder).collect()

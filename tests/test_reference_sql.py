@@ -54,6 +54,8 @@ QUERIES = {
     "corating_text_export": text.corating_text_export,
     "pair_bag_text_export": text.pair_bag_text_export,
     "top_k_neighbors": similarity.top_k_neighbors,
+    "recommend_items": similarity.recommend_items,
+    "distinctive_words": text.distinctive_words,
     "similarity_run_counters": similarity.similarity_run_counters,
     "duplicate_ratings_report": quality.duplicate_ratings_report,
     "ratings_orphan_items": quality.ratings_orphan_items,

@@ -74,13 +74,21 @@ def test_top_k_keeps_only_k_per_item_with_ties_by_id(spark):
     assert [(r.rank, r.neighbor_id) for r in top] == [(1, 2), (2, 3), (3, 4)]
 
 
-def test_replicated_join_only_below_its_size_check(spark):
+def test_replicated_join_only_below_the_broadcast_threshold(spark):
     r = tables.ratings(spark, data_dir("sf0.001"))
-    small = corating.replicated_join_hint(r, 10_000_000)
-    large = corating.replicated_join_hint(r, 10)
-    assert small == "broadcast"
-    assert large == corating.DEFAULT_JOIN_HINT
-    for hint, join in ((small, "BroadcastHashJoin"), (large, "SortMergeJoin")):
-        df = corating.co_ratings(r, corating.ALL_ROWS, join_hint=hint)
-        assert join in df._jdf.queryExecution().executedPlan().toString()
-        assert df.count() == corating.co_ratings(r, corating.ALL_ROWS).count()
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        for limit, join in (("1g", "BroadcastHashJoin"), ("-1", "SortMergeJoin")):
+            spark.conf.set(threshold, limit)
+            df = corating.co_ratings(r, corating.ALL_ROWS, join_hint="auto")
+            assert join in df._jdf.queryExecution().executedPlan().toString()
+            assert df.count() == corating.co_ratings(r, corating.ALL_ROWS).count()
+    finally:
+        spark.conf.set(threshold, before)
+
+
+def test_many_identical_rows_are_paired_without_one_huge_array(spark):
+    r = spark.range(50_000).selectExpr("1L AS user_id", "7L AS item_id", "3.0D AS rating")
+    first = corating.co_ratings(r, corating.POSITIONAL).limit(5).collect()
+    assert [tuple(x) for x in first] == [(7, 7, 3.0, 3.0)] * 5

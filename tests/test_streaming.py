@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +61,43 @@ def test_stream_equals_batch_across_restarts(spark, scratch):
     assert sorted(tuple(r) for r in stream_similarity.read_moments(spark, f"{work}/state").collect()) == moments
 
 
+def _stopped_before_commit(work, copy):
+    """A copy of a stream's work folder as a stop just before Spark's last commit leaves it."""
+    commits = next(Path(work).rglob("commits"))
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    lost = {str(last), f".{last}.crc"}
+    shutil.copytree(work, copy, ignore=lambda folder, names: lost & set(names) if Path(folder) == commits else ())
+
+
+def test_ratings_stream_resumes_after_a_stop_between_tables_and_commit(spark, scratch):
+    rows = _rows()
+    source, work, copy = f"{scratch}/in", f"{scratch}/work", f"{scratch}/copy"
+
+    def run(folder):
+        stream = spark.readStream.schema(RATINGS).option("maxFilesPerTrigger", 1).parquet(source)
+        stream_similarity.start(stream, f"{folder}/state", f"{folder}/checkpoint", min_support=3).awaitTermination()
+
+    _drop(spark, rows[::2], source)
+    run(work)
+    _stopped_before_commit(work, copy)
+    _drop(spark, rows[1::2], source)
+    run(copy)
+    best, moments = _expected(spark, rows)
+    assert sorted(tuple(r) for r in stream_similarity.read_top(spark, f"{copy}/state").collect()) == best
+    assert sorted(tuple(r) for r in stream_similarity.read_moments(spark, f"{copy}/state").collect()) == moments
+
+
+def test_word_stream_resumes_after_a_stop_between_table_and_commit(spark, scratch):
+    source, work, copy = f"{scratch}/in", f"{scratch}/work", f"{scratch}/copy"
+    schema = "path string, line_no long, value string"
+    spark.createDataFrame([("a", 1, "x y x")], schema).write.mode("append").parquet(source)
+    streams.word_count_stream(spark, source, work)
+    _stopped_before_commit(work, copy)
+    spark.createDataFrame([("b", 1, "y z")], schema).write.mode("append").parquet(source)
+    got = {r.word: r.n for r in streams.word_count_stream(spark, source, copy).collect()}
+    assert got == {"x": 2, "y": 2, "z": 1}
+
+
 def test_replayed_batch_is_not_counted_twice(spark, scratch):
     rows = _rows()
     root = f"{scratch}/state"

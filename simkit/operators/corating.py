@@ -314,8 +314,10 @@ def moments_with_item(ratings: DataFrame, item_id, min_support: int | None = Non
     in history length. Per user the join meets at most the item's distinct
     ratings times the user's distinct (item, rating) groups, both bounded by
     the catalog, so even a user holding a large share of all rows stays small.
+    ``item_id`` may be of any type that the ratings use, text included.
     """
     groups = rating_groups(ratings)
+    id_type = groups.schema["item_id"].dataType
     anchor = groups.where(F.col("item_id") == F.lit(item_id)).select(
         "user_id", F.col("rating").alias("x"), F.col("m").alias("ma")
     )
@@ -323,7 +325,7 @@ def moments_with_item(ratings: DataFrame, item_id, min_support: int | None = Non
         "user_id", F.col("item_id").alias("b"), F.col("rating").alias("y"), F.col("m").alias("mb")
     )
     weighted = anchor.join(others, "user_id").select(
-        F.lit(item_id).cast("long").alias("a"), "b", (F.col("ma") * F.col("mb")).alias("w"), "x", "y"
+        F.lit(item_id).cast(id_type).alias("a"), "b", (F.col("ma") * F.col("mb")).alias("w"), "x", "y"
     )
     moments = moments_of(weighted).withColumnRenamed("a", "item_a").withColumnRenamed("b", "item_b")
     if min_support is not None:

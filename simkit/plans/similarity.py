@@ -112,14 +112,16 @@ def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose best neighbour differs between support thresholds 10 and 11.
 
-    Both results come from one set of moments (pairs with n >= 10, filtered
-    before mirroring); the plan reuses its exchange for the two rankings.
+    One aggregation over the pairs with n >= 10 keeps both winners of an item.
     """
-    moments = corating.pair_moments(tables.ratings(spark, data_dir), min_support=10)
-    r10 = neighbors.best_neighbor(similarity.correlations(moments, 10))
-    r11 = neighbors.best_neighbor(similarity.correlations(moments, 11))
-    return neighbors.compare_results(r10, r11, "10", "11").select(
-        "item_id", "neighbor_10", "corr_10", "neighbor_11", "corr_11"
+    place = F.struct((-F.col("corr")).alias("k"), F.col("item_b").alias("id"))
+    best = _correlations(spark, data_dir, 10).groupBy("item_a").agg(
+        F.min(place).alias("at_10"), F.min(F.when(F.col("n") >= 11, place)).alias("at_11")
+    )
+    return best.where(~F.col("at_10").eqNullSafe(F.col("at_11"))).select(
+        F.col("item_a").alias("item_id"),
+        F.col("at_10.id").alias("neighbor_10"), (F.lit(0.0) - F.col("at_10.k")).alias("corr_10"),
+        F.col("at_11.id").alias("neighbor_11"), (F.lit(0.0) - F.col("at_11.k")).alias("corr_11"),
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simkit.jobs import stored
+from simkit.jobs import deliveries, stored
 from simkit.operators import bags, corating, neighbors, similarity
 from simkit.plans.similarity import most_similar_items
 from simkit.session import scratch_path
@@ -96,6 +96,11 @@ def top_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned.read_latest(spark, root)
 
 
+def stored_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folders of stored tables that lie below the newest three committed versions."""
+    return versioned.superseded_folders(tables.read_table(spark, data_dir, "store_folders"))
+
+
 def top_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a fresh best-neighbour result differs from the stored top table, per item."""
     old = tables.read_table(spark, data_dir, "top_cells", *TOP_COLUMNS)
@@ -168,3 +173,15 @@ def most_similar_items_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     stored.build_pair_table(ratings, pairs_root)
     stored.refresh_top_table(spark, pairs_root, top_root)
     return versioned.read_latest(spark, top_root)
+
+
+def top_table_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivery of ratings changes in the top table, from the first run on."""
+    ratings = tables.read_table(spark, data_dir, "rating_deliveries", "delivery", "user_id", "item_id", "rating")
+    return deliveries.run(ratings, scratch_path(spark, "deliveries"))
+
+
+def neighbor_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each item's best neighbour changed from delivery to delivery."""
+    numbers = tables.read_table(spark, data_dir, "rating_deliveries", "delivery")
+    return deliveries.neighbor_changes(top_table_by_delivery(spark, data_dir), numbers)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["ratings", "rating_lines", "movies", "pair_cells", "top_cells", "text_lines"]
+TABLES = ["ratings", "rating_lines", "movies", "pair_cells", "top_cells", "text_lines", "rating_deliveries", "store_folders"]
 
 
 def data_root() -> str:

@@ -71,6 +71,10 @@ QUERIES = {
     "pair_support_estimate": estimates.pair_support_estimate,
     "item_rating_summary": catalog.item_rating_summary,
     "best_neighbor_titles": catalog.best_neighbor_titles,
+    "similar_to_title": catalog.similar_to_title,
+    "stored_table_compaction": storage.stored_table_compaction,
+    "top_table_by_delivery": storage.top_table_by_delivery,
+    "neighbor_stability": storage.neighbor_stability,
 }
 
 SQL = reference_sql()
@@ -93,6 +97,11 @@ WIDER = [
     "duplicate_ratings_report",
     "item_rating_summary",
     "best_neighbor_titles",
+    "threshold_disagreement",
+    "similar_to_title",
+    "stored_table_compaction",
+    "top_table_by_delivery",
+    "neighbor_stability",
 ]
 
 

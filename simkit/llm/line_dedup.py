@@ -47,6 +47,9 @@ def dropped_lines(docs: DataFrame, least_length: int = 20, least_docs: int = 3)
         .groupBy("hash", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= least_docs)
     )
+    # Read back from a table, the join is planned by real sizes: a short list is
+    # broadcast, and beside a long one the rows of a very common line are split.
+    repeated = stored(repeated, "repeated-lines")
     return (
         lines.join(repeated, ["hash", "check"]).where("doc_id <> keeper")
         .groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("at")).alias("dropped"))

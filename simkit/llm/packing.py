@@ -25,6 +25,8 @@ from simkit.llm.tokens import Encoder
 #: Tokens of one index. A task works through as many shards as it has rows for.
 SHARD = 2_000_000
 K1, B = 1.2, 0.75
+#: Neighbours that are put in order at first.
+FEW = 64
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,41 +73,55 @@ def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
     return documents, n, total / max(n, 1)
 
 
-def neighbour_order(ids: list[np.ndarray], rarity: np.ndarray, mean: float):
-    """Yield a shard's documents: each seed, then its neighbours for as long as the caller asks for them.
-
-    Send a true value to begin a new seed. Neighbours come by BM25 score, and
-    documents without a common token last; ties keep the given order.
-    """
-    found = [np.unique(i, return_counts=True) for i in ids]
-    terms = np.concatenate([t for t, _ in found])
-    owner = np.repeat(np.arange(len(ids)), [len(t) for t, _ in found])
-    times = np.concatenate([c for _, c in found]).astype("float32")
-    length = np.array([len(i) for i in ids], "float32")
-    weight = rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[owner] / mean))
-    order = np.argsort(terms, kind="stable")
-    owner, weight = owner[order], weight[order]
-    starts = np.searchsorted(terms[order], np.arange(len(rarity) + 1))
-    free, first = np.ones(len(ids), bool), 0
-    while True:
-        while first < len(ids) and not free[first]:
-            first += 1
-        if first == len(ids):
-            return
-        seed, free[first] = first, False
-        again = yield seed
-        if again:
-            continue
-        lists = [slice(starts[t], starts[t + 1]) for t in found[seed][0]]
-        scores = np.bincount(
-            np.concatenate([owner[x] for x in lists]), np.concatenate([weight[x] for x in lists]), len(ids)
+class Shard:
+    """The unused documents of an inverted BM25 index, handed out one by one."""
+
+    def __init__(self, ids: list[np.ndarray], rarity: np.ndarray, mean: float):
+        found = [np.unique(i, return_counts=True) for i in ids]
+        terms = np.concatenate([t for t, _ in found])
+        owner = np.repeat(np.arange(len(ids)), [len(t) for t, _ in found])
+        times = np.concatenate([c for _, c in found]).astype("float32")
+        length = np.array([len(i) for i in ids], "float32")
+        weight = rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[owner] / mean))
+        # Terms of many documents have a row in a matrix, the others a list each.
+        spread = np.bincount(terms, minlength=len(rarity)) * 8 > len(ids)
+        self.row, dense = np.cumsum(spread) - 1, spread[terms]
+        self.matrix = np.zeros((int(spread.sum()), len(ids)), "float32")
+        self.matrix[self.row[terms[dense]], owner[dense]] = weight[dense]
+        terms, owner, weight = terms[~dense], owner[~dense], weight[~dense]
+        order = np.argsort(terms, kind="stable")
+        self.owner, self.weight, self.spread = owner[order], weight[order].astype("float64"), spread
+        self.starts = np.searchsorted(terms[order], np.arange(len(rarity) + 1))
+        self.free, self.first, self.seed, self.ranking = np.ones(len(ids), bool), 0, None, iter(())
+
+    def _ranked(self, seed: np.ndarray):
+        """Unused documents by their score for ``seed``; those without a common token last, ties in the given order."""
+        terms = np.unique(seed)
+        starts, ends = self.starts[terms], self.starts[terms + 1]
+        lists = [slice(a, b) for a, b in zip(starts.tolist(), ends.tolist(), strict=True) if a < b] or [slice(0)]
+        scores = -self.matrix[self.row[terms[self.spread[terms]]]].sum(axis=0) - np.bincount(
+            np.concatenate([self.owner[x] for x in lists]), np.concatenate([self.weight[x] for x in lists]), len(self.free)
         )
-        left = np.flatnonzero(free)
-        for neighbour in left[np.argsort(-scores[left], kind="stable")]:
-            free[neighbour] = False
-            again = yield int(neighbour)
-            if again:
-                break
+        left = np.flatnonzero(self.free)
+        scores = scores[left]
+        # Most windows need only the best few.
+        best = scores <= np.partition(scores, FEW)[FEW] if len(left) > FEW else np.ones(len(left), bool)
+        for part in (best, ~best):
+            yield from left[part][np.argsort(scores[part], kind="stable")].tolist()
+
+    def take(self, seed: np.ndarray | None) -> int | None:
+        """The best neighbour of ``seed``, the token ids of a text; without one, the first document. None if all are used."""
+        if seed is None:
+            while self.first < len(self.free) and not self.free[self.first]:
+                self.first += 1
+            doc = self.first if self.first < len(self.free) else None
+        else:
+            if seed is not self.seed:
+                self.seed, self.ranking = seed, self._ranked(seed)
+            doc = next(self.ranking, None)
+        if doc is not None:
+            self.free[doc] = False
+        return doc
 
 
 def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> DataFrame:
@@ -125,18 +141,15 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> D
 
     def fill(batches):
         rows, sequence = [], TaskContext.get().partitionId() << 40
-        room, offset = window, 0
-        last: list[tuple] = []  # pieces of the window that isn't full yet
+        room, seed = window, None
+        last: list[tuple] = []  # pieces of the window that isn't full yet, which begins with a piece of the seed
 
         def shard(names, ids):
-            nonlocal room, offset, sequence, last
-            order, again = neighbour_order(ids, shared.value, mean), None
-            while True:
-                try:
-                    doc = order.send(again)
-                except StopIteration:
-                    return
-                start, size, again = 0, len(ids[doc]), False
+            nonlocal room, sequence, last, seed
+            index = Shard(ids, shared.value, mean)
+            while (doc := index.take(seed)) is not None:
+                start, size = 0, len(ids[doc])
+                seed = ids[doc] if seed is None else seed
                 while start < size:
                     length = min(room, size - start)
                     last.append((names[doc], start, length, ids[doc][start : start + length], size))
@@ -144,7 +157,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> D
                     if not room:
                         yield from place(last, sequence)
                         # The rest of a cut document is the seed of the next window.
-                        last, room, sequence, again = [], window, sequence + 1, start == size
+                        last, room, sequence, seed = [], window, sequence + 1, ids[doc] if start < size else None
 
         def place(pieces, number):
             at = 0

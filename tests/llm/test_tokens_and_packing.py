@@ -61,5 +61,18 @@ def test_windows_hold_every_token_once(docs, tokenizer):
         assert end <= 64 and end & (end - 1) == 0
 
 
+def test_every_window_holds_neighbours_of_its_own_seed(spark, tokenizer):
+    """Made-up texts of four topics, whose words and so whose places in the order are mixed."""
+    rng = np.random.default_rng(4)
+    topics = [f"{a}{b}" for a in "bdfg" for b in ("ack", "ill", "ood", "ant", "end", "ump", "ask", "oat", "ine", "ear")]
+    rows = [(i, " ".join(rng.choice(topics[i % 4 * 10 : i % 4 * 10 + 10], 12)) + f" {rng.integers(10**6)}") for i in range(240)]
+    windows = defaultdict(list)
+    for p in packing.pack(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), tokenizer, window=128).collect():
+        windows[p.sequence_id].append((p.offset, p.doc_id % 4))
+    mixed = sum(len({topic for _, topic in parts}) > 1 for parts in windows.values())
+    # Only where a topic has run out, and in what is left at the end, may another one follow.
+    assert len(windows) > 30 and mixed <= 6
+
+
 def test_empty_tables(docs, tokenizer):
     assert packing.pack(docs.limit(0), tokenizer).count() == 0

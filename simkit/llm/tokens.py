@@ -37,15 +37,19 @@ class Encoder(dict):
 
     Byte-level tokenizers that only lower-case and then encode the matches of a
     pattern one by one give the same ids word by word, which allows remembering
-    words and their parts. Any other tokenizer gets whole texts. Names of
-    special tokens in a text are ordinary text.
+    words and their parts. Any other tokenizer gets whole texts, and so does this
+    one where a text may name an added token, which has an id of its own.
     """
 
     def __init__(self, content: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
-        self.pattern, self.model, self.letters = _pattern(json.loads(content)), self.tokenizer.model, {}
+        spec = json.loads(content)
+        self.pattern, self.model, self.letters = _pattern(spec), self.tokenizer.model, {}
+        added = spec.get("added_tokens") or []
+        if any(token["normalized"] for token in added):  # such names are sought in the changed text
+            self.pattern = None
+        self.names = [token["content"] for token in added]
         # Byte-level models write each byte as a character of its own.
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         for code in (*range(0x800), *range(0x800, 0xD800, 64), *range(0xE000, 0x10000, 64), *range(0x10000, 0x110000, 4096)):
@@ -70,7 +74,10 @@ class Encoder(dict):
     def encode(self, texts: list[str | None], end: int | None = None) -> list[bytes]:
         """The ids of each text, none for null, and then ``end``."""
         last = b"" if end is None else end.to_bytes(4, "little")
-        if not self.pattern:
-            found = self.tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-            return [array("I", one.ids).tobytes() + last for one in found]
-        return [b"".join([self[word] for word in (text or "").replace("\n", " ").split(" ")]) + last for text in texts]
+        whole = [i for i, text in enumerate(texts) if not self.pattern or text and any(name in text for name in self.names)]
+        found = self.tokenizer.encode_batch([texts[i] or "" for i in whole], add_special_tokens=False) if whole else []
+        ids = {i: array("I", one.ids).tobytes() for i, one in zip(whole, found, strict=True)}
+        return [
+            (ids[i] if i in ids else b"".join([self[word] for word in (text or "").replace("\n", " ").split(" ")])) + last
+            for i, text in enumerate(texts)
+        ]

@@ -26,7 +26,7 @@ def test_elias_fano_selects_every_value():
 
 
 def test_encoder_agrees_with_the_tokenizer(tokenizer):
-    signs = ["a", "B", "É", "é", " ", "\t", "\n", "\x1c", "\x85", "'s", "Σ", "1", "½", "!", "漢", "😀", "İ", "‍"]
+    signs = ["a", "B", "É", "é", " ", "\t", "\n", "\x1c", "\x85", "'s", "Σ", "1", "½", "!", "漢", "😀", "İ", "‍", "<|endoftext|>", "<|startoftext|>"]
     rng, encoder = np.random.default_rng(0), Encoder(tokenizer)
     texts = ["".join(rng.choice(signs, rng.integers(12))) for _ in range(1500)]
     assert encoder.encode(texts, 2) == [_ids(tokenizer, text).tobytes() for text in texts]

@@ -7,6 +7,8 @@ small, and from the wanted recall. In a bucket, many more projections are sorted
 Around each vector a window on every projection holds the vectors it collides
 with; pairs that collide often enough are verified by their exact cosine. The
 least count is the one that a pair at the cosine limit reaches almost always.
+Many near copies make a bucket large. It is divided into parts, and each pair of
+parts is compared on its own, so that a task never holds more than two of them.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ CELL = 2.0
 BLOCK = 512
 #: Vectors of different directions that a bucket holds on average, at most.
 AVERAGE = 64
+#: Members of a bucket, or of a part of it, that a task holds at once; twice as many for a pair of parts.
+HELD = 4096
 
 
 def _same_cell(distance: float) -> float:
@@ -66,6 +70,22 @@ def _colliding(left: np.ndarray, right: np.ndarray, window: float, least: int) -
     return np.divmod(np.flatnonzero(counts >= least), len(right))
 
 
+def part_pairs(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Deal each row of a large bucket out to all pairs of parts that its own part belongs to.
+
+    ``buckets`` has ``id, table, bucket``; ``sizes`` has ``table, bucket, size`` of
+    those with more than ``HELD`` members. Adds ``part`` and the pair, ``low``
+    and ``high``. Members of different parts meet in one pair; those of one part
+    are to be compared where ``low = high``.
+    """
+    parts = F.coalesce(F.ceil(F.col("size") / HELD), F.lit(1)).cast("int")
+    dealt = buckets.join(sizes, ["table", "bucket"], "left").withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    return (
+        dealt.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("size", "other")
+    )
+
+
 def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99) -> DataFrame:
     """Links and group of every vector: ``vec_id, n_links, component_id, kept``.
 
@@ -91,16 +111,27 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.
         out = [np.array(v, "float64") for v in batch.column("embedding").to_pylist()]
         return [v / np.abs(v).max() / np.linalg.norm(v / np.abs(v).max()) for v in out]
 
+    def cells_of(batch):
+        """Rows of each length of vectors, and their cells in all tables."""
+        units = unit(batch)
+        for size in sorted({len(v) for v in units}):
+            at = [i for i, v in enumerate(units) if len(v) == size]
+            rng = np.random.default_rng(size)
+            directions, shift = rng.standard_normal((size, tables * width)), rng.random(tables * width) * CELL
+            cells = np.floor((np.stack([units[i] for i in at]) @ directions + shift) / CELL).astype("int64")
+            mixer = rng.integers(1, 1 << 62, (tables, width)) * 2 + 1
+            yield at, (cells.reshape(len(at), tables, width) * mixer).sum(axis=2) + np.arange(tables) * 7919 + size
+
+    def count(batches):
+        for batch in batches:
+            for at, keys in cells_of(batch):
+                for table in range(tables):
+                    bucket, size = np.unique(keys[:, table], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"table": pa.array(np.full(len(bucket), table), pa.int32()), "bucket": bucket, "size": size})
+
     def spread(batches):
         for batch in batches:
-            units = unit(batch)
-            for size in sorted({len(v) for v in units}):
-                at = [i for i, v in enumerate(units) if len(v) == size]
-                rng = np.random.default_rng(size)
-                directions, shift = rng.standard_normal((size, tables * width)), rng.random(tables * width) * CELL
-                cells = np.floor((np.stack([units[i] for i in at]) @ directions + shift) / CELL).astype("int64")
-                mixer = rng.integers(1, 1 << 62, (tables, width)) * 2 + 1
-                keys = (cells.reshape(len(at), tables, width) * mixer).sum(axis=2) + np.arange(tables) * 7919 + size
+            for at, keys in cells_of(batch):
                 part = batch.take(pa.array(at))
                 for table in range(tables):
                     yield pa.RecordBatch.from_arrays(
@@ -110,16 +141,17 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.
                     )
 
     def compare(members: list[tuple]) -> tuple[list, list, list]:
-        """Links of a bucket: ids, what they are connected to, and weights of direct links."""
-        ids, copies, table, keys, units = (np.array(c) for c in zip(*members, strict=True))
+        """Links of a bucket, or between two parts: ids, what they are connected to, and weights of direct links."""
+        ids, copies, table, keys, part, units = (np.array(c) for c in zip(*members, strict=True))
         projected = units @ np.random.default_rng(1).standard_normal((units.shape[1], PROJECTIONS))
-        order = np.argsort(projected[:, 0], kind="stable")
+        order = np.lexsort((projected[:, 0], part))
         ids, copies, keys, units, projected = (c[order] for c in (ids, copies, keys, units, projected))
         found, root, before = np.zeros(len(ids), "int64"), np.arange(len(ids)), int(table[0])
-        starts = range(0, len(ids), BLOCK)
+        first = int((part == part.min()).sum())  # all members, unless these are two parts
+        starts = range(0, first, BLOCK)
         for a in starts:
-            for b in (b for b in starts if b >= a):
-                one, other = _colliding(projected[a : a + BLOCK], projected[b : b + BLOCK], window, least)
+            for b in range(first, len(ids), BLOCK) if first < len(ids) else (b for b in starts if b >= a):
+                one, other = _colliding(projected[a : min(a + BLOCK, first)], projected[b : b + BLOCK], window, least)
                 one, other = one + a, other + b
                 real = one < other
                 one, other = one[real], other[real]
@@ -140,17 +172,21 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.
         return ids[linked].tolist(), ids[root[linked]].tolist(), found[linked].tolist()
 
     def link(batches):
-        held, bucket = [], None
+        def links():
+            # One part of a pair may be empty; the other is compared with itself elsewhere.
+            if len(held) > 1 and (pair[2] == pair[3] or held[0][4] != held[-1][4]):
+                yield pa.RecordBatch.from_pydict(dict(zip(("src", "dst", "n"), compare(held), strict=True)), schema)
+
+        held, pair = [], None
         for batch in batches:
-            columns = [batch.column(c).to_pylist() for c in ("id", "copies", "table", "keys")]
-            for key, *member in zip(batch.column("bucket").to_pylist(), *columns, unit(batch), strict=True):
-                if (key, member[2]) != bucket:
-                    if len(held) > 1:
-                        yield pa.RecordBatch.from_pydict(dict(zip(("src", "dst", "n"), compare(held), strict=True)), schema)
-                    held, bucket = [], (key, member[2])
+            columns = [batch.column(c).to_pylist() for c in ("id", "copies", "table", "keys", "part")]
+            pairs = zip(*(batch.column(c).to_pylist() for c in ("table", "bucket", "low", "high")), strict=True)
+            for key, *member in zip(pairs, *columns, unit(batch), strict=True):
+                if key != pair:
+                    yield from links()
+                    held, pair = [], key
                 held.append(tuple(member))
-        if len(held) > 1:
-            yield pa.RecordBatch.from_pydict(dict(zip(("src", "dst", "n"), compare(held), strict=True)), schema)
+        yield from links()
 
     schema = pa.schema([(c, pa.int64()) for c in ("src", "dst", "n")])
     buckets = distinct.mapInArrow(
@@ -158,10 +194,10 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.
         if dict(vectors.dtypes)["embedding"] == "array<double>"
         else "id long, copies long, embedding array<float>, table int, bucket long, keys array<long>",
     )
-    found = stored(
-        buckets.repartition("bucket", "table").sortWithinPartitions("bucket", "table").mapInArrow(link, "src long, dst long, n long"),
-        "vector-links",
-    )
+    sizes = distinct.mapInArrow(count, "table int, bucket long, size long").groupBy("table", "bucket").agg(F.sum("size").alias("size"))
+    pair = ["table", "bucket", "low", "high"]
+    dealt = part_pairs(buckets, stored(sizes.where(F.col("size") > HELD), "large-buckets")).repartition(*pair)
+    found = stored(dealt.sortWithinPartitions(*pair, "part").mapInArrow(link, "src long, dst long, n long"), "vector-links")
     groups = connected_components(found.select("src", "dst")).withColumnRenamed("item_id", "id")
     named = (
         distinct.join(found.groupBy(F.col("src").alias("id")).agg(F.sum("n").alias("n")), "id", "left").join(groups, "id", "left")

@@ -78,3 +78,19 @@ def test_embedding_links_have_the_wanted_recall(spark):
     found = np.array([got[i].n_links for i in range(len(vectors))])
     assert (found <= links).all() and found.sum() >= 0.95 * links.sum() > 100
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
+
+
+def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "HELD", 40)
+    rng = np.random.default_rng(5)
+    vectors = np.r_[rng.standard_normal(32) + rng.standard_normal((400, 32)) * 0.05, rng.standard_normal((200, 32))]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    got = embedding_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(links.tolist())) and links.max() == 399
+    assert {r.component_id for r in got if r.vec_id < 400} == {0}
+    members = spark.range(400).selectExpr("id", "0 as table", "7L as bucket")
+    pairs = embedding_dedup.part_pairs(members, spark.createDataFrame([(0, 7, 400)], "table int, bucket long, size long"))
+    sizes = [r["count"] for r in pairs.groupBy("low", "high").count().collect()]
+    assert len(sizes) == 55 and max(sizes) < 160

@@ -20,16 +20,26 @@ from simkit.llm.common import ascii_lower
 #: Phrases that must stand word by word.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 
-#: The usual notices of well-known licences.
+#: The words that identify well-known licences, however the sentence around them runs. Any one text of a licence is enough.
 NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met",
-    "gpl-notice": "This work is licensed under the GNU General Public License, version 3",
-    "mit": "Released under the MIT License",
-    "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-    "and associated documentation files",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0"),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "provided that the following conditions are met",
+        "BSD License", "BSD 2-Clause", "BSD 3-Clause",
+    ),
+    "cc-by-nc": ("CC BY-NC", "Attribution-NonCommercial", "Attribution-Non-Commercial"),
+    "cc-by-nc-nd": ("CC BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs"),
+    "cc-by-nc-sa": ("CC BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd": ("CC BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
+    "cc-by-sa": ("CC BY-SA", "Attribution-ShareAlike"),
+    "gpl-notice": ("GNU General Public License", "GNU GPL", "GPL v3", "GPL v2", "GPL version 3", "GPL version 2"),
+    "mit": ("MIT License", "MIT Licence"),
+    "mit-text": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
+        "and associated documentation files",
+    ),
+    "mpl-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
 }
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -37,24 +47,27 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 END = -1
 
 
-def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str], slack: int) -> DataFrame:
+def _templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, tuple[str, ...]], slack: int) -> DataFrame:
     """One row per word pair of a template: a few hundred rows at most."""
-    rows = [("", False, 0, 0, 1, "", "")]
-    for base, texts in ((True, phrases), (False, notices)):
-        for label, text in texts.items():
-            words = re.findall(WORD, text.lower())
-            rows += [
-                (label, base, 0 if base else slack, at, len(words) - 1, a, b)
-                for at, (a, b) in enumerate(zip(words, words[1:], strict=False))
-            ]
-    table = spark.createDataFrame(rows, "label string, base boolean, slack int, at int, pairs int, a string, b string")
+    rows = [("", 0, False, 0, 0, 1, "", "")]
+    texts = [(True, label, text) for label, text in phrases.items()]
+    texts += [(False, label, text) for label, several in notices.items() for text in several]
+    for number, (base, label, text) in enumerate(texts, 1):
+        words = re.findall(WORD, text.lower())
+        pairs = len(words) - 1
+        # A name of few words stands as it is; only longer texts have words added or left out.
+        apart = 0 if base else min(slack, pairs // 4)
+        rows += [(label, number, base, apart, at, pairs, a, b) for at, (a, b) in enumerate(zip(words, words[1:], strict=False))]
+    table = spark.createDataFrame(
+        rows, "label string, template int, base boolean, slack int, at int, pairs int, a string, b string"
+    )
     return table.withColumn("hash", F.when(F.col("label") == "", F.lit(END).cast("long")).otherwise(F.xxhash64("a", "b")))
 
 
 def scan(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
-    notices: dict[str, str] = NOTICES,
+    notices: dict[str, tuple[str, ...]] = NOTICES,
     least_share: float = 0.8,
     slack: int = 3,
 ) -> DataFrame:
@@ -65,7 +78,7 @@ def scan(
     and last start of the places of ``phrases``; ``base_labels`` and ``labels``:
     sorted names of the phrases found, and of notices too; ``score``: the largest
     share of any template found. A notice counts if ``least_share`` of its word
-    pairs lie on diagonals at most ``slack`` apart. Null and empty texts have no
+    pairs lie on diagonals at most ``slack`` apart, or less for short ones. Null and empty texts have no
     words and no labels. Repeated rows are scanned one by one.
     """
     templates = _templates(docs.sparkSession, phrases, notices, slack)
@@ -79,11 +92,11 @@ def scan(
     votes = (
         words.select("doc_id", "row", "words", F.posexplode(hashes).alias("p", "hash"))
         .join(F.broadcast(templates), "hash").where(same)
-        .select("doc_id", "row", "label", "base", "slack", "pairs", "at", (F.col("p") - F.col("at")).alias("start"))
+        .select("doc_id", "row", "label", "template", "base", "slack", "pairs", "at", (F.col("p") - F.col("at")).alias("start"))
     )
-    template = ["doc_id", "row", "label", "base", "slack", "pairs"]
+    template = ["doc_id", "row", "label", "template", "base", "slack", "pairs"]
     diagonals = votes.groupBy(*template, "start").agg(F.collect_set("at").alias("found"))
-    along = Window.partitionBy("row", "label", "base").orderBy("start")
+    along = Window.partitionBy("row", "template").orderBy("start")
     apart = F.coalesce(F.col("start") - F.lag("start").over(along) > F.col("slack"), F.lit(True))
     spans = (
         diagonals.withColumn("_apart", apart.cast("int"))

@@ -39,6 +39,21 @@ def test_notice_with_a_word_added_is_found(spark):
     assert (row.labels, row.base_labels, row.n_base) == ("apache-2.0", "", 0) and 0.8 <= row.score <= 1
 
 
+def test_licences_are_known_by_their_names(spark):
+    expected = {
+        "Licensed under the MIT License": "mit", "Dual use: an MIT licence applies.": "mit",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc", "(c) me, CC-BY-SA 3.0": "cc-by,cc-by-sa",
+        "CC BY-NC-ND": "cc-by,cc-by-nc,cc-by-nc-nd", "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+        "Distributed under the Apache License 2.0.": "apache-2.0", "under the Apache License, Version 1.1": "",
+        "You may use it under the Mozilla Public License, version 2.0": "mpl-2.0", "Licensed under CC BY 4.0": "cc-by",
+        "A licence to fish, with permission of MIT": "",
+    }
+    rows = licenses.scan(spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")).collect()
+    texts = list(expected)
+    assert {texts[r.doc_id]: r.labels for r in rows} == expected
+    assert all((r.score == 1) == (r.labels != "") for r in rows)
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mixing.mix(docs)
     rows = mixed.collect()

@@ -10,7 +10,8 @@ several sweeps are averaged.
 
 Work is dealt out twice. Chunks of documents list their distinct (word, context)
 entries; entries of one word meet in one shard, which counts and seats them and
-answers each chunk; the chunk then sums the probabilities of its documents. A
+answers each chunk. After each sweep, the tables of all shards are summed for the
+next one. The chunk then sums the probabilities of its documents. A
 word, however frequent, is listed once per chunk and context.
 """
 
@@ -165,8 +166,8 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
     customers = customers if len(customers) else np.zeros(s.contexts, "int64")
     kept = s.sweeps
 
-    def seat_shard(table: pa.Table) -> pa.Table:
-        lists = table.column("data").to_pylist()
+    def merged(lists: list):
+        """The lists of a shard, and its distinct entries with their training counts, sorted by word and context."""
         words, sizes, contexts, counts = (
             [array(d[i], kind) for d in lists] for i, kind in enumerate(("uint64", "uint32", "uint16", "uint32"))
         )
@@ -175,38 +176,70 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         key = np.repeat(word, np.concatenate(sizes)) * s.contexts + np.concatenate(contexts)
         entry, where = np.unique(key, return_inverse=True)
         c = _sum_by(where, np.concatenate(counts), len(entry))
-        owner, context = entry // s.contexts, entry % s.contexts
-        total = _sum_by(owner, c, len(distinct))
-        here = max(1, int(c.sum()))
-        larger = max(1.0, customers.sum() / here)  # the other shards are taken to be like this one
-        rng = np.random.default_rng(int(table.column("shard")[0].as_py()))
-        t, parent, seated, above, sums = np.minimum(c, 1), np.minimum(total, 1), [], [], []
-        for sweep in range(s.unused_sweeps + kept):
-            guests = _sum_by(owner, t, len(distinct))
-            all_guests, all_tables = guests.sum() * larger, parent.sum() * larger
-            free = (s.parent_strength + s.parent_discount * all_tables) / max(1.0, all_tables)
-            p = (guests - s.parent_discount * parent + free) / (s.parent_strength + all_guests)
-            tables = np.bincount(context, t, s.contexts) / np.maximum(np.bincount(context, c, s.contexts), 1) * customers
-            t = seat(c, (s.strength + s.discount * tables[context]) * p[owner], s.discount, rng)
-            guests = _sum_by(owner, t, len(distinct))
-            parent = seat(guests, np.full(len(guests), free), s.parent_discount, rng)
-            if sweep >= s.unused_sweeps:
-                seated.append(t)
-                above += [guests, parent]
-                sums += [np.bincount(context, t, s.contexts).astype("int64"), [guests.sum(), parent.sum()]]
-        seats = sum(seated)  # the average over the sweeps needs no more than the sum
-        out, w, e = [row(-1, 0, np.r_[(total > 0).sum(), *sums].astype("int64"))], 0, 0
-        for chunk, a, b in zip(table.column("chunk").to_pylist(), words, contexts, strict=True):
+        return words, contexts, word, where, len(distinct), *np.divmod(entry, s.contexts), c
+
+    def state(shard: int, sweep: int, c, context, sizes, alone, single, t, guests, parent) -> dict:
+        sums = np.r_[single + np.bincount(context, t, s.contexts).astype("int64"), guests.sum(), parent.sum(), (guests > 0).sum()]
+        small = (x.astype("uint32") for x in (c, sizes, alone, t, guests, parent))
+        return row(-1 - sweep, shard, sums, context.astype("uint16"), single, *small)
+
+    def begin(table: pa.Table) -> pa.Table:
+        """One table for every entry. Customers that are alone keep theirs, so only the other entries are seated anew."""
+        *_, size, owner, context, c = merged(table.column("data").to_pylist())
+        many, one = c > 1, c == 1
+        guests = _sum_by(owner, c > 0, size)
+        return pa.Table.from_pylist([state(
+            int(table.column("shard")[0].as_py()), 0, c[many], context[many], np.bincount(owner[many], minlength=size),
+            _sum_by(owner, one, size), _sum_by(context, one, s.contexts), np.ones(many.sum(), "int64"), guests, np.minimum(guests, 1),
+        )], blob)
+
+    def sweep_with(number: int, sums: np.ndarray):
+        """Seat all shards' customers once, given the tables of all data."""
+        all_guests, all_tables = sums[s.contexts : s.contexts + 2]
+        free = (s.parent_strength + s.parent_discount * all_tables) / max(1.0, all_tables)
+
+        def sweep(batches):
+            for batch in batches:
+                for shard, d in zip(batch.column("shard").to_pylist(), batch.column("data").to_pylist(), strict=True):
+                    context, single = array(d[1], "uint16"), array(d[2], "int64")
+                    c, sizes, alone, _, guests, parent = (array(x, "uint32").astype("int64") for x in d[3:])
+                    owner, rng = np.repeat(np.arange(len(sizes)), sizes), np.random.default_rng([shard, number])
+                    p = (guests - s.parent_discount * parent + free) / (s.parent_strength + all_guests)
+                    t = seat(c, (s.strength + s.discount * sums[context]) * p[owner], s.discount, rng)
+                    guests = alone + _sum_by(owner, t, len(sizes))
+                    parent = seat(guests, np.full(len(guests), free), s.parent_discount, rng)
+                    yield pa.RecordBatch.from_pylist([state(shard, number, c, context, sizes, alone, single, t, guests, parent)], blob)
+
+        return sweep
+
+    by_word = lists.where("shard >= 0")
+    states, sums, seated = stored(by_word.groupBy("shard").applyInArrow(begin, schema), "seats-0"), [], by_word
+    for number in range(1, s.unused_sweeps + kept + 1):
+        totals = added_up(states, 0)
+        states = stored(states.mapInArrow(sweep_with(number, totals if len(totals) else np.zeros(s.contexts + 3, "int64")), schema), f"seats-{number}")
+        if number > s.unused_sweeps:
+            totals = added_up(states, 0)
+            sums.append(totals if len(totals) else np.zeros(s.contexts + 3, "int64"))
+            seated = seated.unionByName(states)
+    sums, vocabulary = np.stack(sums), int(sums[0][-1])
+
+    def answer(table: pa.Table) -> pa.Table:
+        """What each chunk needs to know about its entries."""
+        shard = int(table.column("shard")[0].as_py())
+        rows = sorted(zip(table.column("chunk").to_pylist(), table.column("data").to_pylist(), strict=True), key=lambda r: -r[0])
+        sweeps, lists = [d for chunk, d in rows if chunk < 0], [d for chunk, d in rows if chunk >= 0]
+        words, contexts, word, where, size, owner, _, c = merged(lists)
+        total, seats = _sum_by(owner, c, size), kept * np.minimum(c, 1)
+        seats[c > 1] = sum(array(d[6], "uint32").astype("int64") for d in sweeps)
+        above, out, w, e = [array(d[i], "uint32") for d in sweeps for i in (7, 8)], [], 0, 0
+        for (chunk, _), a, b in zip(rows, words, contexts, strict=False):  # the sweeps come last
             mine, entries = word[w : w + len(a)], where[e : e + len(b)]
             w, e = w + len(a), e + len(b)
-            out.append(row(chunk, int(table.column("shard")[0].as_py()), *(x.astype("uint32") for x in (
+            out.append(row(chunk, shard, *(x.astype("uint32") for x in (
                 total[mine], np.stack([x[mine] for x in above]), c[entries], seats[entries]))))
         return pa.Table.from_pylist(out, blob)
 
-    answers = stored(lists.where("shard >= 0").groupBy("shard").applyInArrow(seat_shard, schema), "seats")
-    sums = added_up(answers.where("chunk = -1"), 0)
-    sums = sums if len(sums) else np.zeros(1 + kept * (s.contexts + 2), "int64")
-    vocabulary, sums = int(sums[0]), sums[1:].reshape(kept, s.contexts + 2)
+    answers = stored(seated.groupBy("shard").applyInArrow(answer, schema), "answers")
     n = int(customers.sum())
 
     def score_chunk(table: pa.Table) -> pa.Table:
@@ -221,7 +254,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         where = np.cumsum(steps, dtype="int64")
         total, p = total[0].astype("int64"), kept * c[0].astype("int64") - s.discount * seats[0]
         for k in range(kept):
-            guests, tables = sums[k, -2:]
+            guests, tables = sums[k, s.contexts : s.contexts + 2]
             base = (s.parent_strength + s.parent_discount * tables) / (vocabulary + 1)
             parent = (above[2 * k] - s.parent_discount * above[2 * k + 1] + base) / (s.parent_strength + guests)
             p += (s.strength + s.discount * sums[k, context]) * np.repeat(parent, entries)
@@ -236,6 +269,6 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
             "score": np.add.reduceat(np.log10(p)[where], starts),
         })
 
-    return chunks.unionByName(answers.where("chunk >= 0")).groupBy("chunk").applyInArrow(
+    return chunks.unionByName(answers).groupBy("chunk").applyInArrow(
         score_chunk, "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

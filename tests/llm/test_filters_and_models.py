@@ -1,4 +1,5 @@
 import math
+import random
 import re
 from collections import Counter
 
@@ -88,6 +89,20 @@ def test_language_model_counts_and_beats_single_words(spark, docs):
     assert model > plain
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    """Made-up texts with a few very common words, which only some shards hold."""
+    rng, before = random.Random(6), spark.conf.get("spark.sql.shuffle.partitions")
+    texts = [(i, " ".join(f"w{int(rng.paretovariate(0.7)) % 3000}" for _ in range(100))) for i in range(300)]
+    docs, sums = spark.createDataFrame(texts, "doc_id long, text string"), []
+    try:
+        for partitions in (1, 12):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            sums.append(language_model.score(docs, F.col("doc_id") % 5 > 0).where(~F.col("trained")).agg(F.sum("score")).first()[0])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert math.isclose(*sums, rel_tol=3e-4)
+
+
 def test_quality_of_documents_not_seen(spark):
     train, test = _labelled(spark, 0, 200), _labelled(spark, 1000, 60)
     weights = quality_model.fit(train.drop("quality"), train.drop("text"))

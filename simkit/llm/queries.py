@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simkit.llm import (
-    embedding_dedup, language_model, licenses, line_dedup, line_labels, mixing, packing, quality_model, simhash, token_files,
+    decontamination, embedding_dedup, language_model, licenses, line_dedup, line_labels, mixing, packing, quality_model, simhash, token_files,
 )
 from simkit.llm.tokens import read_tokenizer
 from simkit.session import scratch_path
@@ -82,3 +82,14 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     model = line_labels.fit_from(docs, labels)
     return line_labels.label_documents(docs.select("doc_id", "text"), model, keep=["doc_id"])
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in passages of benchmark items, and the items they come from."""
+    docs, benchmark = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    found = decontamination.find_passages(docs.select("doc_id", "text"), benchmark, keep=["doc_id"])
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["last"] - s["first"] + 1)
+    return found.select(
+        "doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from simkit.plans import catalog, estimates, ingest, pairs, quality, similarity, storage, text
+from simkit.plans import catalog, estimates, evaluation, ingest, pairs, quality, similarity, storage, text
 from simkit.plans.sql import reference_sql
 from support import data_dir, duckdb_rows, multiset_diff
 
@@ -75,6 +75,11 @@ QUERIES = {
     "stored_table_compaction": storage.stored_table_compaction,
     "top_table_by_delivery": storage.top_table_by_delivery,
     "neighbor_stability": storage.neighbor_stability,
+    "rating_prediction_holdout": evaluation.rating_prediction_holdout,
+    "support_threshold_tuning": evaluation.support_threshold_tuning,
+    "recommendation_hits": evaluation.recommendation_hits,
+    "next_items": evaluation.next_items,
+    "genre_overview": evaluation.genre_overview,
 }
 
 SQL = reference_sql()
@@ -102,6 +107,11 @@ WIDER = [
     "stored_table_compaction",
     "top_table_by_delivery",
     "neighbor_stability",
+    "rating_prediction_holdout",
+    "support_threshold_tuning",
+    "recommendation_hits",
+    "next_items",
+    "genre_overview",
 ]
 
 

@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simkit.llm import line_dedup, line_labels, mixing, packing, simhash
-from simkit.llm.common import stored
+from simkit.llm.common import WORD, stored
 from simkit.llm.tokens import read_tokenizer
 
+#: Words of the shortest document worth keeping.
+LEAST_WORDS = 50
+
 
 def keep_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Only documents that mostly hold content lines and pass the basic rules."""
@@ -23,8 +26,14 @@ def keep_content(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the lines that a later document repeats."""
+    """Documents without the lines that a later document repeats.
+
+    A copy of a later document may be left with a few short lines. Those that
+    lost lines and now have fewer than 50 words go, as the basic rules ask for.
+    """
     kept = line_dedup.keep_bitmaps(docs).withColumn("text", line_dedup.kept_text())
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
+    kept = kept.where((F.col("n_dropped") == 0) | (words >= LEAST_WORDS))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 

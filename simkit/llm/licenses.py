@@ -34,10 +34,25 @@ NOTICES = {
     "cc-by-nd": ("CC BY-ND", "Attribution-NoDerivatives", "Attribution-NoDerivs"),
     "cc-by-sa": ("CC BY-SA", "Attribution-ShareAlike"),
     "gpl-notice": ("GNU General Public License", "GNU GPL", "GPL v3", "GPL v2", "GPL version 3", "GPL version 2"),
+    "isc-text": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
+        "is hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+        "The software is provided \"as is\" and the author disclaims all warranties with regard to this software "
+        "including all implied warranties of merchantability and fitness. In no event shall the author be liable for "
+        "any special, direct, indirect, or consequential damages or any damages whatsoever resulting from loss of use, "
+        "data or profits, whether in an action of contract, negligence or other tortious action, arising out of or in "
+        "connection with the use or performance of this software.",
+    ),
     "mit": ("MIT License", "MIT Licence"),
     "mit-text": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
         "and associated documentation files",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+        "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
     ),
     "mpl-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
 }
@@ -87,11 +102,13 @@ def scan(
         F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)).alias("words"),
     )
     after = F.slice("words", F.lit(2), F.greatest(F.size("words"), F.lit(1)))
-    hashes = F.concat(F.zip_with("words", after, lambda a, b: F.xxhash64(a, b)), F.array(F.lit(END).cast("long")))
-    same = (F.col("label") == "") | ((F.get("words", F.col("p")) == F.col("a")) & (F.get("words", F.col("p") + 1) == F.col("b")))
+    # A pair takes its two words along, so that no row carries all words of a text.
+    pairs = F.zip_with("words", after, lambda a, b: F.struct(F.xxhash64(a, b).alias("hash"), a.alias("first"), b.alias("second")))
+    last = F.struct(F.lit(END).cast("long").alias("hash"), F.lit("").alias("first"), F.lit("").alias("second"))
+    same = (F.col("label") == "") | ((F.col("pair.first") == F.col("a")) & (F.col("pair.second") == F.col("b")))
     votes = (
-        words.select("doc_id", "row", "words", F.posexplode(hashes).alias("p", "hash"))
-        .join(F.broadcast(templates), "hash").where(same)
+        words.select("doc_id", "row", F.posexplode(F.concat(pairs, F.array(last))).alias("p", "pair"))
+        .join(F.broadcast(templates), F.col("pair.hash") == F.col("hash")).where(same)
         .select("doc_id", "row", "label", "template", "base", "slack", "pairs", "at", (F.col("p") - F.col("at")).alias("start"))
     )
     template = ["doc_id", "row", "label", "template", "base", "slack", "pairs"]

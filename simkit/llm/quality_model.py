@@ -124,9 +124,8 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3, keep: li
     def judge(batch):
         w, out = shared.value, []
         for text in batch.column("text").to_pylist():
-            count = np.bincount(features(text, hashes).astype("int64"), minlength=1)
-            at = np.flatnonzero(count)
-            out.append(float(w[at] @ count[at] / np.sqrt(np.square(count[at], dtype=float).sum())))
+            at, count = np.unique(features(text, hashes), return_counts=True)
+            out.append(float(w[at] @ count / np.sqrt(np.square(count, dtype=float).sum())))
         good = 1 / (1 + np.exp(-np.clip(out, -30, 30)))
         return [good, (good >= threshold).astype("int32")]
 

@@ -55,6 +55,21 @@ def test_licences_are_known_by_their_names(spark):
     assert all((r.score == 1) == (r.labels != "") for r in rows)
 
 
+def test_licence_text_with_words_added_and_left_out_is_found(spark):
+    words = licenses.NOTICES["isc-text"][0].split()
+    changed = words[:20] + ["and", "gladly"] + words[20:60] + words[62:90] + ["however"] + words[90:]
+    scattered = [w for i in range(0, len(words), 9) for w in words[i : i + 9][::-1]]
+    rows = [(1, "(c) me " + " ".join(changed)), (2, " ".join(scattered)), (3, " ".join(words[:60]))]
+    found = {r.doc_id: r.labels for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "isc-text", 2: "", 3: ""}
+
+
+def test_licence_at_the_end_of_a_very_long_text(spark):
+    text = "word " * 500_000 + "All rights reserved. MIT License"
+    row = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_base, row.first_word, row.labels) == (500_005, 1, 500_000, "mit,reserved")
+
+
 def test_mix_meets_its_targets(docs):
     mixed = mixing.mix(docs)
     rows = mixed.collect()

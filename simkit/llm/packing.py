@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from simkit.llm.common import in_slices, stored, with_computed
-from simkit.llm.tokens import Encoder
+from simkit.llm.common import in_slices, stored
+from simkit.llm.tokens import worker_encoder
 
 #: Tokens of one index. A task works through as many shards as it has rows for.
 SHARD = 2_000_000
@@ -34,43 +36,62 @@ def _sketches(ids: np.ndarray) -> tuple[int, int]:
     """Least hashes of the distinct tokens and of the token triples: equal for many similar texts."""
     mixed = (ids.astype("uint64") + np.uint64(1)) * _MIX
     mixed ^= mixed >> np.uint64(29)
+    mixed *= _MIX
     triples = (mixed[:-2] ^ mixed[1:-1] * np.uint64(3) ^ mixed[2:] * np.uint64(7)) * _MIX if len(ids) > 2 else mixed
-    return int((mixed * _MIX).min() >> np.uint64(1)), int(triples.min() >> np.uint64(1))
+    # The least of many hashes is small: hashed once more, long texts don't crowd at the front of the order.
+    least = np.array([mixed.min(), triples.min()]) * _MIX
+    return tuple(((least ^ (least >> np.uint64(32))) * _MIX >> np.uint64(1)).tolist())
 
 
 def token_table(docs: DataFrame, tokenizer: str, end: int = 2) -> DataFrame:
-    """Encode all texts once: ``doc_id, ids`` (binary, 32-bit), ``near, nearer`` to order them by."""
-    shared, own = docs.sparkSession.sparkContext.broadcast(tokenizer), []
+    """Encode all texts once: ``doc_id, ids`` (binary, 32-bit), ``near, nearer`` to order them by.
 
-    def encode(batch):
-        if not own:  # once per task, so that it can remember words
-            own.append(Encoder(shared.value))
-        ids = own[0].encode(batch.column("text").to_pylist(), end)
-        return [ids, *zip(*(_sketches(np.frombuffer(i, "<u4")) for i in ids), strict=True)]
+    Every task adds a row without ids, whose ``seen`` holds its number of
+    documents, that of their tokens, and for each token id in how many documents it is.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL("ids binary, near long, nearer long, seen binary")])
+    types = to_arrow_schema(schema)
 
-    return with_computed(docs.select("doc_id", "text"), "ids binary, near long, nearer long", encode, keep=["doc_id"])
+    def encode(batches):
+        encoder, seen, totals = worker_encoder(shared.value), np.zeros(1, "int64"), np.zeros(2, "int64")
+        for batch in in_slices(batches):
+            coded = encoder.encode(batch.column("text").to_pylist(), end)
+            sketches = []
+            for ids in coded:
+                ids = np.frombuffer(ids, "<u4")
+                distinct = np.unique(ids)
+                if distinct[-1] >= len(seen):
+                    seen = np.pad(seen, (0, int(distinct[-1]) + 1 - len(seen)))
+                seen[distinct] += 1
+                totals += 1, len(ids)
+                sketches.append(_sketches(ids))
+            near, nearer = zip(*sketches, strict=True)
+            columns = [batch.column("doc_id"), coded, near, nearer, [None] * len(coded)]
+            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c, t.type) for c, t in zip(columns, types, strict=True)], types.names)
+        if totals[0]:
+            yield pa.RecordBatch.from_pylist([{"seen": np.r_[totals, seen].tobytes()}], types)
+
+    return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
 
 def token_statistics(tokens: DataFrame) -> tuple[np.ndarray, int, float]:
     """Documents per token id, number of documents and their mean length. Bounded by the vocabulary."""
 
     def count(batches):
-        seen, n, total = np.zeros(1, "int64"), 0, 0
+        total = np.zeros(2, "int64")
         for batch in in_slices(batches):
-            for ids in batch.column("ids").to_pylist():
-                distinct = np.unique(np.frombuffer(ids, "<u4"))
-                if distinct[-1] >= len(seen):
-                    seen = np.pad(seen, (0, int(distinct[-1]) + 1 - len(seen)))
-                seen[distinct] += 1
-                n, total = n + 1, total + len(ids) // 4
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"id": np.r_[at, -1, -2], "n": np.r_[seen[at], n, total]})
+            for seen in batch.column("seen").to_pylist():
+                seen = np.frombuffer(seen, "int64")
+                total = np.pad(total, (0, max(0, len(seen) - len(total))))
+                total[: len(seen)] += seen
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"at": at, "n": total[at]})
 
-    counts = dict(tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).collect())
-    n, total = counts.pop(-1, 0), counts.pop(-2, 0)
-    documents = np.zeros(max(counts, default=0) + 1, "int64")
-    documents[list(counts)] = list(counts.values())
-    return documents, n, total / max(n, 1)
+    found = tokens.where("seen is not null").select("seen").mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n")).collect()
+    counts = np.zeros(max((row[0] for row in found), default=2) + 1, "int64")
+    counts[[row[0] for row in found]] = [row[1] for row in found]
+    return counts[2:], int(counts[0]), int(counts[1]) / max(int(counts[0]), 1)
 
 
 class Shard:
@@ -140,6 +161,7 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> D
     shared = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def fill(batches):
+        worker_encoder.cache_clear()  # all texts are encoded, and the index needs the memory
         rows, sequence = [], TaskContext.get().partitionId() << 40
         room, seed = window, None
         last: list[tuple] = []  # pieces of the window that isn't full yet, which begins with a piece of the seed
@@ -209,5 +231,5 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> D
 
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"]
     kinds = [pa.int64()] * 7 + [pa.binary()]
-    near = tokens.repartitionByRange("near", "nearer", "doc_id").sortWithinPartitions("near", "nearer", "doc_id")
+    near = tokens.where("ids is not null").repartitionByRange("near", "nearer", "doc_id").sortWithinPartitions("near", "nearer", "doc_id")
     return near.select("doc_id", "ids").mapInArrow(fill, ", ".join(f"{c} long" for c in columns[:-1]) + ", ids binary")

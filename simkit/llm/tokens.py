@@ -6,13 +6,14 @@ import json
 import os
 import unicodedata
 from array import array
+from functools import lru_cache
 
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
 WORD_BPE = "word_bpe_49k.json"
 #: Distinct words, and parts of words, whose ids a task remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def read_tokenizer(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -78,6 +79,12 @@ class Encoder(dict):
         found = self.tokenizer.encode_batch([texts[i] or "" for i in whole], add_special_tokens=False) if whole else []
         ids = {i: array("I", one.ids).tobytes() for i, one in zip(whole, found, strict=True)}
         return [
-            (ids[i] if i in ids else b"".join([self[word] for word in (text or "").replace("\n", " ").split(" ")])) + last
+            (ids[i] if i in ids else b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))) + last
             for i, text in enumerate(texts)
         ]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(content: str) -> Encoder:
+    """The encoder of this Python process. Spark reuses its workers, so words met in one task are known to the next."""
+    return Encoder(content)

@@ -3,13 +3,16 @@
 A linear-chain conditional random field reads a document as a sequence of
 lines. Each line has a few yes/no features (:data:`FEATURES`); weights for them
 and for staying in or changing a label are fitted on lines of documents whose
-quality is known, each line taking its document's label. Viterbi decoding then
+quality is known, each line taking its document's label. Besides whole documents,
+the field sees good and bad ones woven together, so it learns how often a label
+changes and finds boilerplate inside a good document. Viterbi decoding then
 labels every line of every document, and the share of words in content lines
 decides whether the document stays.
 """
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 from dataclasses import dataclass
 
@@ -102,27 +105,47 @@ def _marginals(scores: np.ndarray, real: np.ndarray, pairs: np.ndarray) -> tuple
     return content, expected
 
 
-def fit(sequences: list[tuple[list[int], bool]], rounds: int = 100, rate: float = 0.2, decay: float = 1e-3) -> LineModel:
+def woven(good: list[list[int]], bad: list[list[int]], seed: int = 0) -> list[tuple[list[int], list[bool]]]:
+    """Weave lines of each good document with those of a bad one, in turns of 2 to 12 lines.
+
+    The shorter list of documents is used over again; without one of them there is
+    nothing to weave. What one document has left when the other ends is left out,
+    but for the turn that is next.
+    """
+    rng, out = random.Random(seed), []
+    for i in range(max(len(good), len(bad)) if good and bad else 0):
+        pair, at, label = (bad[i % len(bad)], good[i % len(good)]), [0, 0], i % 2
+        masks: list[int] = []
+        labels: list[bool] = []
+        while at[label] < len(pair[label]):
+            turn = pair[label][at[label] : at[label] + rng.randint(2, 12)]
+            masks += turn
+            labels += [label == 1] * len(turn)
+            at[label] += len(turn)
+            label = 1 - label
+        out.append((masks, labels))
+    return out
+
+
+def fit(sequences: list[tuple[list[int], list[bool]]], rounds: int = 100, rate: float = 0.2, decay: float = 1e-3) -> LineModel:
     """Fit the field by gradient ascent on the penalised log-likelihood.
 
-    ``sequences`` holds feature bits of lines with their document's label. With
+    ``sequences`` holds the feature bits and the labels of consecutive lines. With
     no examples of one of the labels all weights are 0, and every line counts
     as content.
     """
-    cut = [(m[i : i + SEGMENT], good) for m, good in sequences for i in range(0, len(m), SEGMENT)]
+    cut = [(m[i : i + SEGMENT], good[i : i + SEGMENT]) for m, good in sequences for i in range(0, len(m), SEGMENT)]
     weights, pairs = np.zeros(len(FEATURES)), np.zeros((2, 2))
-    if len({good for _, good in cut}) == 2:
-        masks, real = np.zeros((len(cut), SEGMENT), "int64"), np.zeros((len(cut), SEGMENT), bool)
-        for row, (m, _) in enumerate(cut):
-            masks[row, : len(m)], real[row, : len(m)] = m, True
-        good = np.array([g for _, g in cut])
+    if len({label for _, good in cut for label in good}) == 2:
+        masks, real, good = (np.zeros((len(cut), SEGMENT), kind) for kind in ("int64", bool, bool))
+        for row, (m, g) in enumerate(cut):
+            masks[row, : len(m)], real[row, : len(m)], good[row, : len(m)] = m, True, g
         bits = (masks[:, :, None] >> np.arange(len(FEATURES)) & 1) * real[:, :, None].astype("float32")
         lines, steps = real.sum(), np.zeros(len(FEATURES) + 4)
-        followed = real[:, 1:].sum(axis=1)
-        observed = np.diag([followed[~good].sum(), followed[good].sum()]).astype(float)
+        observed = np.bincount((2 * good[:, :-1] + good[:, 1:])[real[:, 1:]], minlength=4).reshape(2, 2)
         for _ in range(rounds):
             content, expected = _marginals(bits @ weights, real, pairs)
-            slope = np.einsum("sl,slf->f", (good[:, None] - content) * real, bits)
+            slope = np.einsum("sl,slf->f", (good - content) * real, bits)
             slope = np.r_[slope, (observed - expected).ravel()] / lines - decay * np.r_[weights, pairs.ravel()]
             steps += slope**2
             move = rate * slope / np.sqrt(steps + 1e-12)
@@ -146,7 +169,10 @@ def fit_from(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> LineMode
         lambda b: [[line_features(t)[0] for t in b.column("text").to_pylist()]],
         keep=["doc_id", "quality"],
     )
-    return fit([(r.masks, r.quality == 1) for r in rows.collect()])
+    found = sorted((r.doc_id, r.quality, r.masks) for r in rows.collect())
+    good, bad = ([masks for _, quality, masks in found if quality == q] for q in (1, 0))
+    whole = [(masks, [q] * len(masks)) for q, lines in ((True, good), (False, bad)) for masks in lines]
+    return fit(whole + woven(good, bad))
 
 
 def text_counts(text: str | None) -> tuple[int, int, int, int, int]:

@@ -1,15 +1,16 @@
 """Drop lines that many documents repeat, keeping them in one document only.
 
 Only hashes of lines are compared. They are range-partitioned and sorted by
-hash, then document from the largest id down, then position, so the first
-occurrence of a line is the one that stays. A line that fills many partitions
-sends one row from each to be merged. The result per document is a run-length
+hash, then document from the largest id down, then position. A pass over the
+sorted rows takes the first occurrence in each document; the first of those is
+the one that stays. A line that fills many partitions sends one row from each to
+be merged. The result per document is a run-length
 compressed bitmap of the lines to keep; no text is moved to find it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simkit.llm.common import ascii_lower, stored
@@ -39,12 +40,12 @@ def dropped_lines(docs: DataFrame, least_length: int = 20, least_docs: int = 3)
         .select("doc_id", "text_hash", "at", F.xxhash64("line").alias("hash"), F.hash("line").alias("check"))
     )
     lines = stored(lines, "line-hashes")
-    ordered = lines.repartitionByRange("hash", "check", F.desc("doc_id")).sortWithinPartitions(
-        "hash", "check", F.desc("doc_id"), "at"
-    )
+    # The complement of an id falls as the id rises, so the largest id comes first.
+    ordered = lines.withColumn("order", F.bitwise_not("doc_id")).repartitionByRange("hash", "check", "order")
+    first = F.row_number().over(Window.partitionBy("hash", "check", "order").orderBy("at")) == 1
     repeated = (
-        ordered.groupBy("hash", "check", "doc_id").agg(F.min("at").alias("at"))
-        .groupBy("hash", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
+        ordered.select("hash", "check", "order", first.alias("first")).where("first")
+        .groupBy("hash", "check").agg(F.count("*").alias("docs"), F.bitwise_not(F.min("order")).alias("keeper"))
         .where(F.col("docs") >= least_docs)
     )
     # Read back from a table, the join is planned by real sizes: a short list is

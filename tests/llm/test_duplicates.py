@@ -94,3 +94,17 @@ def test_large_buckets_are_compared_in_parts(spark, monkeypatch):
     pairs = embedding_dedup.part_pairs(members, spark.createDataFrame([(0, 7, 400)], "table int, bucket long, size long"))
     sizes = [r["count"] for r in pairs.groupBy("low", "high").count().collect()]
     assert len(sizes) == 55 and max(sizes) < 160
+
+
+def test_a_line_over_many_partitions_stays_in_the_last_document_only(spark):
+    """One line fills several ranges; it stands several times in some documents."""
+    common, before = "a line that nearly all documents share", spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(i - 300, "\n".join([f"line of document {i} alone", *[common] * (i % 3), "short"])) for i in range(600)]
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 16)
+        got = line_dedup.dropped_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    keeper = max(i for i, text in rows if common in text)
+    expected = {i: [at for at, line in enumerate(text.split("\n")) if line == common] for i, text in rows if i != keeper}
+    assert {r.doc_id: r.dropped for r in got} == {i: at for i, at in expected.items() if at}

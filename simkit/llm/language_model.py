@@ -37,9 +37,9 @@ END = b"\n"
 
 @dataclass(frozen=True)
 class Restaurants:
-    """Settings: number of contexts, discounts and strengths of both levels, and Gibbs sweeps."""
+    """Settings: number of contexts (65,536 at most), discounts and strengths of both levels, and Gibbs sweeps."""
 
-    contexts: int = 4096
+    contexts: int = 65536
     discount: float = 0.8
     strength: float = 5.0
     parent_discount: float = 0.6
@@ -95,6 +95,13 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         unpacked = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "uint8")
         return np.ascontiguousarray(unpacked.reshape(np.dtype(kind).itemsize, -1).T).ravel().view(kind)
 
+    def steps_of(context: np.ndarray) -> np.ndarray:
+        """Contexts as steps from one to the next, modulo 2**16: those of a frequent word lie close and pack well."""
+        return np.diff(context.astype("uint16"), prepend=np.uint16(0))
+
+    def contexts_in(data: bytes) -> np.ndarray:
+        return np.cumsum(array(data, "uint16"), dtype="uint16")
+
     def list_entries(batches):
         digest, end = xxhash.xxh64_intdigest, np.array([xxhash.xxh64_intdigest(END)], "uint64")
         ids, known, parts, held, name = [], [], [], 0, TaskContext.get().partitionId() << 32
@@ -117,14 +124,14 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
             where = where[np.lexsort((where, np.repeat(np.arange(len(parts)), lengths)))]
             steps = np.diff(where, prepend=0).astype("int32")
             yield row(name, -1, np.array([i or 0 for i in ids], "int64"), null, np.array(known), lengths, steps,
-                      context.astype("uint16"), np.bincount(owner).astype("uint32"), in_training)
+                      steps_of(context), np.bincount(owner).astype("uint32"), in_training)
             cuts = np.searchsorted(distinct % np.uint64(shards), np.arange(shards + 1))
             each = np.searchsorted(owner, np.arange(len(distinct) + 1))
             for shard, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
                 if a < b:
                     e = slice(each[a], each[b])
                     yield row(name, shard, np.diff(distinct[a:b], prepend=np.uint64(0)), np.diff(each[a : b + 1]).astype("uint32"),
-                              context[e].astype("uint16"), counts[e].astype("uint32"))
+                              steps_of(context[e]), counts[e].astype("uint32"))
 
         for batch in in_slices(batches):
             for doc_id, text, trains in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "trains")), strict=True):
@@ -168,10 +175,9 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
 
     def merged(lists: list):
         """The lists of a shard, and its distinct entries with their training counts, sorted by word and context."""
-        words, sizes, contexts, counts = (
-            [array(d[i], kind) for d in lists] for i, kind in enumerate(("uint64", "uint32", "uint16", "uint32"))
-        )
-        words = [np.cumsum(steps, dtype="uint64") for steps in words]
+        words = [np.cumsum(array(d[0], "uint64"), dtype="uint64") for d in lists]
+        contexts = [contexts_in(d[2]) for d in lists]
+        sizes, counts = ([array(d[i], "uint32") for d in lists] for i in (1, 3))
         distinct, word = np.unique(np.concatenate(words), return_inverse=True)
         key = np.repeat(word, np.concatenate(sizes)) * s.contexts + np.concatenate(contexts)
         entry, where = np.unique(key, return_inverse=True)
@@ -181,7 +187,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
     def state(shard: int, sweep: int, c, context, sizes, alone, single, t, guests, parent) -> dict:
         sums = np.r_[single + np.bincount(context, t, s.contexts).astype("int64"), guests.sum(), parent.sum(), (guests > 0).sum()]
         small = (x.astype("uint32") for x in (c, sizes, alone, t, guests, parent))
-        return row(-1 - sweep, shard, sums, context.astype("uint16"), single, *small)
+        return row(-1 - sweep, shard, sums, steps_of(context), single, *small)
 
     def begin(table: pa.Table) -> pa.Table:
         """One table for every entry. Customers that are alone keep theirs, so only the other entries are seated anew."""
@@ -195,13 +201,13 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
 
     def sweep_with(number: int, sums: np.ndarray):
         """Seat all shards' customers once, given the tables of all data."""
-        all_guests, all_tables = sums[s.contexts : s.contexts + 2]
-        free = (s.parent_strength + s.parent_discount * all_tables) / max(1.0, all_tables)
+        all_guests, all_tables, vocabulary = sums[s.contexts :]
+        free = (s.parent_strength + s.parent_discount * all_tables) / (vocabulary + 1)
 
         def sweep(batches):
             for batch in batches:
                 for shard, d in zip(batch.column("shard").to_pylist(), batch.column("data").to_pylist(), strict=True):
-                    context, single = array(d[1], "uint16"), array(d[2], "int64")
+                    context, single = contexts_in(d[1]), array(d[2], "int64")
                     c, sizes, alone, _, guests, parent = (array(x, "uint32").astype("int64") for x in d[3:])
                     owner, rng = np.repeat(np.arange(len(sizes)), sizes), np.random.default_rng([shard, number])
                     p = (guests - s.parent_discount * parent + free) / (s.parent_strength + all_guests)
@@ -220,7 +226,8 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         if number > s.unused_sweeps:
             totals = added_up(states, 0)
             sums.append(totals if len(totals) else np.zeros(s.contexts + 3, "int64"))
-            seated = seated.unionByName(states)
+            # Only what the sweep changed goes on: tables, guests of the parent, and its tables.
+            seated = seated.unionByName(states.withColumn("data", F.slice("data", 7, 3)))
     sums, vocabulary = np.stack(sums), int(sums[0][-1])
 
     def answer(table: pa.Table) -> pa.Table:
@@ -230,8 +237,8 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
         sweeps, lists = [d for chunk, d in rows if chunk < 0], [d for chunk, d in rows if chunk >= 0]
         words, contexts, word, where, size, owner, _, c = merged(lists)
         total, seats = _sum_by(owner, c, size), kept * np.minimum(c, 1)
-        seats[c > 1] = sum(array(d[6], "uint32").astype("int64") for d in sweeps)
-        above, out, w, e = [array(d[i], "uint32") for d in sweeps for i in (7, 8)], [], 0, 0
+        seats[c > 1] = sum(array(d[0], "uint32").astype("int64") for d in sweeps)
+        above, out, w, e = [array(d[i], "uint32") for d in sweeps for i in (1, 2)], [], 0, 0
         for (chunk, _), a, b in zip(rows, words, contexts, strict=False):  # the sweeps come last
             mine, entries = word[w : w + len(a)], where[e : e + len(b)]
             w, e = w + len(a), e + len(b)
@@ -239,7 +246,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
                 total[mine], np.stack([x[mine] for x in above]), c[entries], seats[entries]))))
         return pa.Table.from_pylist(out, blob)
 
-    answers = stored(seated.groupBy("shard").applyInArrow(answer, schema), "answers")
+    answers = seated.groupBy("shard").applyInArrow(answer, schema)
     n = int(customers.sum())
 
     def score_chunk(table: pa.Table) -> pa.Table:
@@ -251,7 +258,7 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
             np.concatenate([array(d[i], "uint32").reshape(size, -1) for _, d in rows[1:]], axis=1)
             for i, size in enumerate((1, 2 * kept, 1, 1))
         )
-        where = np.cumsum(steps, dtype="int64")
+        where, context = np.cumsum(steps, dtype="int64"), np.cumsum(context, dtype="uint16")
         total, p = total[0].astype("int64"), kept * c[0].astype("int64") - s.discount * seats[0]
         for k in range(kept):
             guests, tables = sums[k, s.contexts : s.contexts + 2]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Maps the bytes A-Z to a-z and leaves every other byte alone.
 LOWER_BYTES = bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode())
 
+#: The scratch folders that this process wrote, by the frame that reads each.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and read it back.
@@ -27,7 +31,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    frame = df.sparkSession.read.parquet(path)
+    _folders[frame] = path
+    return frame
+
+
+def discard(frame: DataFrame) -> None:
+    """Delete the scratch folder of a frame from ``stored`` that no later job reads."""
+    spark = frame.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(frame))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def ascii_lower(text: Column) -> Column:

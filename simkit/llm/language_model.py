@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from simkit.llm.common import in_slices, stored, words_of
+from simkit.llm.common import discard, in_slices, stored, words_of
 
 #: Tokens of one chunk of documents, besides those of a longer document.
 CHUNK = 1_000_000
@@ -85,11 +85,13 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # small ones, as each must fit into memory
     blob = pa.schema([("chunk", pa.int64()), ("shard", pa.int32()), ("data", pa.list_(pa.binary()))])
 
+    def packed(numbers: np.ndarray) -> bytes:
+        """The first bytes of all numbers, then the second ones: most upper bytes are zero and pack well."""
+        flat = np.ravel(numbers)
+        return zstandard.ZstdCompressor().compress(flat.view("uint8").reshape(-1, flat.itemsize).T.tobytes())
+
     def row(chunk: int, shard: int, *arrays) -> dict:
-        pack = zstandard.ZstdCompressor().compress
-        flat = [np.ravel(a) for a in arrays]
-        # The first bytes of all numbers, then the second ones: most upper bytes are zero and pack well.
-        return {"chunk": chunk, "shard": shard, "data": [pack(a.view("uint8").reshape(-1, a.itemsize).T.tobytes()) for a in flat]}
+        return {"chunk": chunk, "shard": shard, "data": [packed(a) for a in arrays]}
 
     def array(data: bytes, kind: str) -> np.ndarray:
         unpacked = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), "uint8")
@@ -208,38 +210,47 @@ def score(docs: DataFrame, train, settings: Restaurants = Restaurants()) -> Data
             for batch in batches:
                 for shard, d in zip(batch.column("shard").to_pylist(), batch.column("data").to_pylist(), strict=True):
                     context, single = contexts_in(d[1]), array(d[2], "int64")
-                    c, sizes, alone, _, guests, parent = (array(x, "uint32").astype("int64") for x in d[3:])
+                    c, sizes, alone, _, guests, parent = (array(x, "uint32").astype("int64") for x in d[3:9])
                     owner, rng = np.repeat(np.arange(len(sizes)), sizes), np.random.default_rng([shard, number])
                     p = (guests - s.parent_discount * parent + free) / (s.parent_strength + all_guests)
                     t = seat(c, (s.strength + s.discount * sums[context]) * p[owner], s.discount, rng)
                     guests = alone + _sum_by(owner, t, len(sizes))
                     parent = seat(guests, np.full(len(guests), free), s.parent_discount, rng)
-                    yield pa.RecordBatch.from_pylist([state(shard, number, c, context, sizes, alone, single, t, guests, parent)], blob)
+                    new = state(shard, number, c, context, sizes, alone, single, t, guests, parent)
+                    if number > s.unused_sweeps:  # what scoring needs: the sum of all tables, then both counts of each sweep
+                        tables = t + (array(d[9], "uint32") if len(d) > 9 else 0)
+                        new["data"] += [packed(tables.astype("uint32")), *d[10:], *new["data"][7:9]]
+                    yield pa.RecordBatch.from_pylist([new], blob)
 
         return sweep
 
+    def tables_of(states: DataFrame) -> np.ndarray:
+        totals = added_up(states, 0)
+        return totals if len(totals) else np.zeros(s.contexts + 3, "int64")
+
     by_word = lists.where("shard >= 0")
-    states, sums, seated = stored(by_word.groupBy("shard").applyInArrow(begin, schema), "seats-0"), [], by_word
+    states, sums = stored(by_word.groupBy("shard").applyInArrow(begin, schema), "seats-0"), []
+    totals = tables_of(states)
     for number in range(1, s.unused_sweeps + kept + 1):
-        totals = added_up(states, 0)
-        states = stored(states.mapInArrow(sweep_with(number, totals if len(totals) else np.zeros(s.contexts + 3, "int64")), schema), f"seats-{number}")
+        before = states
+        states = stored(before.mapInArrow(sweep_with(number, totals), schema), f"seats-{number}")
+        discard(before)
+        totals = tables_of(states)
         if number > s.unused_sweeps:
-            totals = added_up(states, 0)
-            sums.append(totals if len(totals) else np.zeros(s.contexts + 3, "int64"))
-            # Only what the sweep changed goes on: tables, guests of the parent, and its tables.
-            seated = seated.unionByName(states.withColumn("data", F.slice("data", 7, 3)))
+            sums.append(totals)
+    seated = by_word.unionByName(states.withColumn("data", F.slice("data", 10, 1 + 2 * kept)))
     sums, vocabulary = np.stack(sums), int(sums[0][-1])
 
     def answer(table: pa.Table) -> pa.Table:
         """What each chunk needs to know about its entries."""
         shard = int(table.column("shard")[0].as_py())
         rows = sorted(zip(table.column("chunk").to_pylist(), table.column("data").to_pylist(), strict=True), key=lambda r: -r[0])
-        sweeps, lists = [d for chunk, d in rows if chunk < 0], [d for chunk, d in rows if chunk >= 0]
+        lists, (seen,) = [d for chunk, d in rows if chunk >= 0], [d for chunk, d in rows if chunk < 0]
         words, contexts, word, where, size, owner, _, c = merged(lists)
         total, seats = _sum_by(owner, c, size), kept * np.minimum(c, 1)
-        seats[c > 1] = sum(array(d[0], "uint32").astype("int64") for d in sweeps)
-        above, out, w, e = [array(d[i], "uint32") for d in sweeps for i in (1, 2)], [], 0, 0
-        for (chunk, _), a, b in zip(rows, words, contexts, strict=False):  # the sweeps come last
+        seats[c > 1] = array(seen[0], "uint32")
+        above, out, w, e = [array(d, "uint32") for d in seen[1:]], [], 0, 0
+        for (chunk, _), a, b in zip(rows, words, contexts, strict=False):  # the seats come last
             mine, entries = word[w : w + len(a)], where[e : e + len(b)]
             w, e = w + len(a), e + len(b)
             out.append(row(chunk, shard, *(x.astype("uint32") for x in (

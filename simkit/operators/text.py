@@ -50,3 +50,13 @@ def distinctive_words(lines: DataFrame, text_col: str = "value", file_col: str =
     order = Window.partitionBy(file_col).orderBy(F.round("score", 9).desc(), F.col("word").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select(file_col, "rank", "word", "n", "score")
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Where every word occurs: ``word, path, n, lines``, one row per word and file.
+
+    ``lines`` are the numbers of the lines with the word, ascending, and ``n``
+    counts all its occurrences in the file. Occurrences are first summed per line.
+    """
+    per_line = tokenize(lines, "value", ("path", "line_no")).groupBy("word", "path", "line_no").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "path").agg(F.sum("n").alias("n"), F.sort_array(F.collect_list("line_no")).alias("lines"))

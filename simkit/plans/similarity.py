@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from simkit.operators import corating, neighbors, similarity
+from simkit.operators import audiences, corating, neighbors, similarity
 from simkit.sources import tables
 
 LOOKUP_ITEM = 50
@@ -109,6 +109,11 @@ def recommend_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.recommend(tables.ratings(spark, data_dir), top_k_neighbors(spark, data_dir))
 
 
+def similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that largely the same users rate, whatever they think of them: 5% of the users of either, or more."""
+    return audiences.similar_audiences(tables.ratings(spark, data_dir))
+
+
 def threshold_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items whose best neighbour differs between support thresholds 10 and 11.
 

@@ -56,6 +56,7 @@ QUERIES = {
     "top_k_neighbors": similarity.top_k_neighbors,
     "recommend_items": similarity.recommend_items,
     "distinctive_words": text.distinctive_words,
+    "word_index": text.word_index,
     "similarity_run_counters": similarity.similarity_run_counters,
     "duplicate_ratings_report": quality.duplicate_ratings_report,
     "ratings_orphan_items": quality.ratings_orphan_items,

@@ -92,3 +92,18 @@ def test_many_identical_rows_are_paired_without_one_huge_array(spark):
     r = spark.range(50_000).selectExpr("1L AS user_id", "7L AS item_id", "3.0D AS rating")
     first = corating.co_ratings(r, corating.POSITIONAL).limit(5).collect()
     assert [tuple(x) for x in first] == [(7, 7, 3.0, 3.0)] * 5
+
+
+def test_co_ratings_of_a_pair_are_summed_without_shuffling_partial_sums(spark):
+    plan = corating.pair_moments(tables.ratings(spark, data_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
+    keys = [line.split("hashpartitioning(")[1] for line in plan.splitlines() if "hashpartitioning(" in line]
+    assert keys and not [k for k in keys if k.startswith("a#") and ", b#" in k]
+
+
+def test_values_that_do_not_fit_the_small_lists_are_paired_exactly(spark):
+    rows = [(1, 5, 3.7), (1, 2**40, 1e9), (1, -(2**33), -0.25), (2, 5, 4.5), (2, 6, 2.0), (2, 6, 2.0)]
+    r = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    got = _sorted_rows(corating.canonical_co_ratings(r).select("a", "b", "w", "x", "y"))
+    assert got == [
+        (-(2**33), 5, 1, -0.25, 3.7), (-(2**33), 2**40, 1, -0.25, 1e9), (5, 6, 2, 4.5, 2.0), (5, 2**40, 1, 3.7, 1e9),
+    ]

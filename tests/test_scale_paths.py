@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from simkit.operators import corating, neighbors
+from simkit.plans import pairs, text
 from simkit.sources import tables
 from support import data_dir
 
@@ -107,3 +108,9 @@ def test_values_that_do_not_fit_the_small_lists_are_paired_exactly(spark):
     assert got == [
         (-(2**33), 5, 1, -0.25, 3.7), (-(2**33), 2**40, 1, -0.25, 1e9), (5, 6, 2, 4.5, 2.0), (5, 2**40, 1, 3.7, 1e9),
     ]
+
+
+def test_exported_co_ratings_are_stored_compressed(spark):
+    lines = text.corating_text_export(spark, data_dir("sf0.001"))
+    assert lines.inputFiles() and all(f.endswith(".gz") for f in lines.inputFiles())
+    assert lines.count() == pairs.pair_exclude_self(spark, data_dir("sf0.001")).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -114,3 +115,15 @@ def test_exported_co_ratings_are_stored_compressed(spark):
     lines = text.corating_text_export(spark, data_dir("sf0.001"))
     assert lines.inputFiles() and all(f.endswith(".gz") for f in lines.inputFiles())
     assert lines.count() == pairs.pair_exclude_self(spark, data_dir("sf0.001")).count()
+
+
+def test_exported_bags_are_stored_compressed(spark):
+    lines = text.pair_bag_text_export(spark, data_dir("sf0.001"))
+    assert lines.inputFiles() and all(f.endswith(".gz") for f in lines.inputFiles())
+    assert lines.count() == pairs.pair_bags(spark, data_dir("sf0.001")).count()
+
+
+def _shuffle_keys(df):
+    """The column names of every hash partitioning in a plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [re.findall(r"(\w+)#\d+", line.split("hashpartitioning(")[1].split(")")[0]) for line in plan.splitlines() if "hashpartitioning(" in line]

@@ -25,10 +25,6 @@ def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_table(spark, data_dir, "pair_cells", "row_key", "cell", "version")
 
 
-def _stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_cells.bag_rows(_cells(spark, data_dir)).withColumn("w", F.lit(1).cast("long"))
-
-
 def pair_cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every key of the exported pair table, unchanged."""
     return pair_cells.latest_cells(_cells(spark, data_dir))
@@ -150,8 +146,10 @@ def pair_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_bags_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bags of an earlier user population merged with bags of current ratings."""
-    fresh = bags.weighted_entries(tables.ratings(spark, data_dir))
-    return bags.with_expanded(bags.merge_counted(_stored_entries(spark, data_dir), fresh))
+    single = F.transform("ratings", lambda e: F.struct(e["rating_a"], e["rating_b"], F.lit(1).cast("long").alias("count")))
+    kept = pair_cells.parsed_bags(_cells(spark, data_dir)).select("item_a", "item_b", single.alias("counts"))
+    fresh = bags.pair_bags(tables.ratings(spark, data_dir))
+    return bags.with_expanded(bags.merge_counted(kept, fresh))
 
 
 def most_similar_items_merged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from simkit.operators import corating, neighbors
-from simkit.plans import pairs, text
+from simkit.plans import pairs, storage, text
 from simkit.sources import tables
 from support import data_dir
 
@@ -127,3 +127,8 @@ def _shuffle_keys(df):
     """The column names of every hash partitioning in a plan."""
     plan = df._jdf.queryExecution().executedPlan().toString()
     return [re.findall(r"(\w+)#\d+", line.split("hashpartitioning(")[1].split(")")[0]) for line in plan.splitlines() if "hashpartitioning(" in line]
+
+
+def test_merged_bags_are_shuffled_whole(spark):
+    keys = _shuffle_keys(storage.pair_bags_merge(spark, data_dir("sf0.001")))
+    assert keys and not [k for k in keys if "rating_a" in k]

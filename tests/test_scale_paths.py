@@ -132,3 +132,11 @@ def _shuffle_keys(df):
 def test_merged_bags_are_shuffled_whole(spark):
     keys = _shuffle_keys(storage.pair_bags_merge(spark, data_dir("sf0.001")))
     assert keys and not [k for k in keys if "rating_a" in k]
+
+
+def test_recommendation_scores_are_added_up_in_the_users_task(spark):
+    r = tables.ratings(spark, data_dir("sf0.001"))
+    similar = spark.createDataFrame([(1, 2, 0.5)], "item_id long, neighbor_id long, corr double")
+    keys = _shuffle_keys(neighbors.recommend(r, similar))
+    # Only the ratings themselves, before any score is made.
+    assert keys.count(["user_id", "item_id"]) == 1

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from simkit.operators import corating, neighbors
-from simkit.plans import pairs, storage, text
+from simkit.plans import evaluation, pairs, storage, text
 from simkit.sources import tables
 from support import data_dir
 
@@ -140,3 +140,8 @@ def test_recommendation_scores_are_added_up_in_the_users_task(spark):
     keys = _shuffle_keys(neighbors.recommend(r, similar))
     # Only the ratings themselves, before any score is made.
     assert keys.count(["user_id", "item_id"]) == 1
+
+
+def test_genre_totals_of_a_user_are_not_shuffled(spark):
+    keys = _shuffle_keys(evaluation.genre_overview(spark, data_dir("sf0.001")))
+    assert keys and not [k for k in keys if "user_id" in k and len(k) > 1]

@@ -77,7 +77,9 @@ def test_flagship_plan_stays_in_the_jvm(spark):
     plan = _plan(similarity.most_similar_items(spark, data_dir("sf0.001")))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
-    assert "SortMergeJoin" in plan
+    # Users' lists are made by a shuffle and paired in place, so nothing is joined or broadcast.
+    assert "hashpartitioning(user_id#" in plan
+    assert "Join" not in plan and "BroadcastExchange" not in plan
 
 
 def test_flagship_scan_is_pruned_and_filtered(spark):

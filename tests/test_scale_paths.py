@@ -7,9 +7,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from simkit.operators import corating, neighbors
+from simkit.jobs import deliveries
+from simkit.operators import corating, holdout, intervals, neighbors
 from simkit.plans import evaluation, pairs, storage, text
 from simkit.sources import tables
+from simkit.streaming import state
 from support import data_dir
 
 
@@ -145,3 +147,9 @@ def test_recommendation_scores_are_added_up_in_the_users_task(spark):
 def test_genre_totals_of_a_user_are_not_shuffled(spark):
     keys = _shuffle_keys(evaluation.genre_overview(spark, data_dir("sf0.001")))
     assert keys and not [k for k in keys if "user_id" in k and len(k) > 1]
+
+
+def test_ratings_of_intervals_are_shuffled_as_small_lists(spark):
+    r = tables.ratings(spark, data_dir("sf0.001"))
+    plan = intervals.correlation_intervals(r)._jdf.queryExecution().executedPlan().toString()
+    assert "small_rating_s" in plan and "all_rating#" not in plan

@@ -61,6 +61,15 @@ def test_stream_equals_batch_across_restarts(spark, scratch):
     assert sorted(tuple(r) for r in stream_similarity.read_moments(spark, f"{work}/state").collect()) == moments
 
 
+def test_streamed_ratings_are_paired_without_a_call_per_user(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream_similarity, "_user_pairs", None)
+    rows = _rows()
+    _drop(spark, rows[::2], f"{scratch}/in")
+    _drop(spark, rows[1::2], f"{scratch}/in")
+    got = streams.pair_moments_stream(spark, f"{scratch}/in", f"{scratch}/work")
+    assert sorted(tuple(r) for r in got.collect()) == _expected(spark, rows)[1]
+
+
 def _stopped_before_commit(work, copy):
     """A copy of a stream's work folder as a stop just before Spark's last commit leaves it."""
     commits = next(Path(work).rglob("commits"))

@@ -1,8 +1,8 @@
 """Keep the best-neighbour table current as deliveries of ratings arrive.
 
-Each delivery adds its co-ratings, both with earlier rows of the same users and
-among its own, to the stored pair sums, and ranks every item anew. Pair sums, top
-table and the log of changes are committed together as one version that names
+After each delivery all ratings so far are paired and every item is ranked anew. The
+users' lists that pairing shuffles are smaller than the pair sums of the delivery
+before, which adding to them would shuffle as a whole. Pair sums, top table and the log of changes are committed together as one version that names
 the delivery, so a stopped run goes on with the first delivery not yet committed.
 The first delivery makes the tables.
 """
@@ -17,15 +17,9 @@ from simkit.operators import corating, neighbors, similarity
 from simkit.streaming import state
 
 
-def added_moments(ratings: DataFrame, delivery: int) -> DataFrame:
-    """Sums of the co-ratings that one delivery adds, per ordered item pair."""
-    usable = ratings.where("user_id is not null and item_id is not null and rating is not null")
-    seen = usable.where(F.col("delivery") <= delivery)
-    active = seen.where(F.col("delivery") == delivery).select("user_id").distinct()
-    groups = seen.join(active, "user_id", "left_semi").groupBy("user_id", "item_id", "rating").agg(
-        F.count(F.lit(1)).alias("m"), F.count_if(F.col("delivery") < delivery).alias("m0")
-    )
-    return corating.mirror_moments(corating.moments_of(corating.canonical_from_groups(groups)))
+def moments_up_to(ratings: DataFrame, delivery: int) -> DataFrame:
+    """Sums of all co-ratings up to a delivery, once per unordered item pair."""
+    return corating.moments_of(corating.canonical_co_ratings(ratings.where(F.col("delivery") <= delivery)))
 
 
 def run(ratings: DataFrame, root: str, min_support: int = TWO_STAGE_MIN_SUPPORT) -> DataFrame:
@@ -40,16 +34,11 @@ def run(ratings: DataFrame, root: str, min_support: int = TWO_STAGE_MIN_SUPPORT)
     for number in numbers:
         if state.already_done(spark, root, number):
             continue
-        moments = added_moments(ratings, number)
         before, log = state.read(spark, root, "top"), state.read(spark, root, "log")
-        if before is not None:
-            moments = state.read(spark, root, "moments").unionByName(moments).groupBy("item_a", "item_b").agg(
-                *[F.sum(c).alias(c) for c in corating.MOMENT_COLUMNS]
-            )
         # The ranking reads the sums back, so the pairing runs once.
         base = state.path_of(root, state.next_version(spark, root))
-        moments.write.parquet(f"{base}/moments")
-        sums = spark.read.parquet(f"{base}/moments")
+        moments_up_to(ratings, number).write.parquet(f"{base}/moments")
+        sums = corating.mirror_moments(spark.read.parquet(f"{base}/moments"))
         neighbors.best_neighbor(similarity.correlations(sums, min_support)).write.parquet(f"{base}/top")
         top = spark.read.parquet(f"{base}/top")
         changed = top if before is None else top.exceptAll(before)

@@ -153,3 +153,10 @@ def test_ratings_of_intervals_are_shuffled_as_small_lists(spark):
     r = tables.ratings(spark, data_dir("sf0.001"))
     plan = intervals.correlation_intervals(r)._jdf.queryExecution().executedPlan().toString()
     assert "small_rating_s" in plan and "all_rating#" not in plan
+
+
+def test_deliveries_store_each_pair_once(spark, scratch):
+    rows = [(d, u, i, float(u % 5)) for d in (1, 2) for u in range(12) for i in (d, d + 1)]
+    log = deliveries.run(spark.createDataFrame(rows, "delivery long, user_id long, item_id long, rating double"), scratch)
+    sums = {(r["a"], r["b"]): r["n"] for r in state.read(spark, scratch, "moments").collect()}
+    assert sums == {(1, 2): 24, (1, 3): 12, (2, 3): 24} and log.count() > 0

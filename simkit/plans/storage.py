@@ -154,11 +154,8 @@ def pair_bags_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_similar_items_merged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best neighbour at support 10 over stored bags plus current ratings."""
-    # A stored bag is summed where it lies; only its sums are shuffled.
-    fresh = corating.pair_moments(tables.ratings(spark, data_dir))
-    both = moments_from_bags(spark, data_dir).unionByName(fresh).groupBy("item_a", "item_b").agg(
-        *[F.sum(c).alias(c) for c in corating.MOMENT_COLUMNS]
-    )
+    fresh = corating.moments_of(corating.canonical_co_ratings(tables.ratings(spark, data_dir)))
+    both = corating.merge_moments(moments_from_bags(spark, data_dir), fresh)
     return neighbors.best_neighbor(similarity.correlations(both, 10))
 
 

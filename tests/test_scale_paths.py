@@ -155,6 +155,11 @@ def test_ratings_of_intervals_are_shuffled_as_small_lists(spark):
     assert "small_rating_s" in plan and "all_rating#" not in plan
 
 
+def test_fresh_sums_are_merged_with_stored_ones_where_they_lie(spark):
+    keys = _shuffle_keys(storage.most_similar_items_merged(spark, data_dir("sf0.001")))
+    assert keys and ["item_a", "item_b"] not in keys and ["a", "b"] not in keys
+
+
 def test_deliveries_store_each_pair_once(spark, scratch):
     rows = [(d, u, i, float(u % 5)) for d in (1, 2) for u in range(12) for i in (d, d + 1)]
     log = deliveries.run(spark.createDataFrame(rows, "delivery long, user_id long, item_id long, rating double"), scratch)

@@ -31,7 +31,7 @@ raw AS (
          CASE WHEN abs(r) <= 0.0005 THEN 0.0 ELSE CAST(printf('%.3f', r) AS DOUBLE) END + 0.0 AS corr
   FROM raw
 ), p AS (
-  SELECT h.user_id, sum(c.corr * r.rating) / sum(c.corr) AS prediction
+  SELECT h.user_id, sum(round(c.corr * 1000) * r.rating) / sum(round(c.corr * 1000)) AS prediction
   FROM held h JOIN r ON r.user_id = h.user_id JOIN c ON c.item_a = r.item_id AND c.item_b = h.item_id
   WHERE c.corr > 0 GROUP BY h.user_id
 )

@@ -160,6 +160,13 @@ def test_fresh_sums_are_merged_with_stored_ones_where_they_lie(spark):
     assert keys and ["item_a", "item_b"] not in keys and ["a", "b"] not in keys
 
 
+def test_hidden_and_training_ratings_are_read_without_a_join(spark):
+    r = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
+    for part in holdout.split_latest(r):
+        plan = part._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan and "Exchange" not in plan
+
+
 def test_deliveries_store_each_pair_once(spark, scratch):
     rows = [(d, u, i, float(u % 5)) for d in (1, 2) for u in range(12) for i in (d, d + 1)]
     log = deliveries.run(spark.createDataFrame(rows, "delivery long, user_id long, item_id long, rating double"), scratch)

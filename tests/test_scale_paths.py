@@ -11,6 +11,7 @@ from simkit.jobs import deliveries
 from simkit.operators import corating, holdout, intervals, neighbors
 from simkit.plans import evaluation, pairs, storage, text
 from simkit.sources import tables
+from simkit.streaming import similarity as stream_similarity
 from simkit.streaming import state
 from support import data_dir
 
@@ -172,3 +173,16 @@ def test_deliveries_store_each_pair_once(spark, scratch):
     log = deliveries.run(spark.createDataFrame(rows, "delivery long, user_id long, item_id long, rating double"), scratch)
     sums = {(r["a"], r["b"]): r["n"] for r in state.read(spark, scratch, "moments").collect()}
     assert sums == {(1, 2): 24, (1, 3): 12, (2, 3): 24} and log.count() > 0
+
+
+def _few_ratings(spark):
+    return spark.createDataFrame([(u, i, float((u * i) % 5)) for u in range(9) for i in range(u)], "user_id long, item_id long, rating double")
+
+
+def test_new_co_ratings_of_a_stream_are_added_to_stored_sums_where_they_lie(spark):
+    r = _few_ratings(spark)
+    sums = stream_similarity.add_up(corating.pair_moments(r).localCheckpoint(), corating.canonical_co_ratings(r))
+    keys = _shuffle_keys(sums)
+    assert ["a"] in keys and ["a", "b"] not in keys
+    once = {(x.a, x.b): x.n for x in corating.moments_of(corating.canonical_co_ratings(r)).collect()}
+    assert {(x.a, x.b): x.n for x in sums.collect()} == {pair: 2 * n for pair, n in once.items()}

@@ -186,3 +186,8 @@ def test_new_co_ratings_of_a_stream_are_added_to_stored_sums_where_they_lie(spar
     assert ["a"] in keys and ["a", "b"] not in keys
     once = {(x.a, x.b): x.n for x in corating.moments_of(corating.canonical_co_ratings(r)).collect()}
     assert {(x.a, x.b): x.n for x in sums.collect()} == {pair: 2 * n for pair, n in once.items()}
+
+
+def test_each_users_list_is_made_once(spark):
+    keys = _shuffle_keys(corating.pair_moments(_few_ratings(spark)))
+    assert keys.count(["user_id"]) == 1

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from simkit.jobs import deliveries
-from simkit.operators import corating, holdout, intervals, neighbors
+from simkit.operators import bags, corating, holdout, intervals, neighbors
 from simkit.plans import evaluation, pairs, storage, text
 from simkit.sources import tables
 from simkit.streaming import similarity as stream_similarity
@@ -191,3 +191,21 @@ def test_new_co_ratings_of_a_stream_are_added_to_stored_sums_where_they_lie(spar
 def test_each_users_list_is_made_once(spark):
     keys = _shuffle_keys(corating.pair_moments(_few_ratings(spark)))
     assert keys.count(["user_id"]) == 1
+
+
+def test_bags_add_up_item_by_item(spark, monkeypatch):
+    """Items with more co-ratings than a chunk holds give the same bags, counted and in full."""
+    rows = [(u, i, float((u * i) % 5) / 2) for u in range(12) for i in range(6)] + [(1, 2, 4.0), (1, 2, 4.0), (2, 3, 0.3)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double")
+    want = {}
+    for u, a, x in rows:
+        for v, b, y in rows:
+            if u == v and a != b:
+                want.setdefault((a, b), []).append((x, y))
+    want = {pair: sorted(bag) for pair, bag in want.items()}
+    batches = corating.groups_by_item(ratings, piece=2).toArrow().sort_by("a").to_batches(max_chunksize=3)
+    monkeypatch.setattr(bags, "CHUNK", 7)
+    full = [r for b in bags._expanded(bags._bags_of_items(iter(batches))) for r in b.to_pylist()]
+    assert len(full) == len(want)
+    assert {(r["item_a"], r["item_b"]): [(e["rating_a"], e["rating_b"]) for e in r["ratings"]] for r in full} == want
+    assert {(r.item_a, r.item_b): [tuple(e) for e in r.ratings] for r in bags.full_pair_bags(ratings).collect()} == want
